@@ -1,0 +1,205 @@
+"""The recommendation pipeline as lazily built DataFrames.
+
+`Pipeline` binds the raw inputs once and exposes every stage as a
+DataFrame built on the stages before it. Nothing runs until a stage is
+used; Catalyst then plans the whole chain, pruning columns into the scans.
+
+`Pipeline.materialized()` returns a copy whose clean catalog, roster counts,
+matrix and membership are written as tables and read back, the way the
+whole job runs: later stages start from stored Parquet, and the plans that
+read them are short.
+
+Work is done at the coarsest key possible: cleaning once, threats,
+counters and the greedy team once per context, and only the pin and the
+alternatives per (game, starter) scenario.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from counterpick.operators import catalog, cohorts, counters, matrix, reports, requests, rosters, selection
+from counterpick.sources.tables import RawTables, write_table
+
+
+@dataclass(eq=False)
+class Pipeline:
+    raw: RawTables
+    stored: dict[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, source_dir: str) -> "Pipeline":
+        return cls(RawTables(spark, source_dir))
+
+    # ---- cleaning -------------------------------------------------------
+    @cached_property
+    def clean_catalog(self) -> DataFrame:
+        if "clean_catalog" in self.stored:
+            return self.stored["clean_catalog"]
+        return catalog.clean_catalog(self.raw.creature_catalog, self.raw.special_flags)
+
+    @cached_property
+    def roster_rows(self) -> DataFrame:
+        return rosters.roster(self.raw.trainer_rosters, self.raw.label_aliases)
+
+    @cached_property
+    def roster_counts(self) -> DataFrame:
+        if "roster_counts" in self.stored:
+            return self.stored["roster_counts"]
+        return rosters.roster_counts(self.roster_rows)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        if "matrix" in self.stored:
+            return self.stored["matrix"]
+        return matrix.long_matrix(self.raw.type_chart)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Distinct (cohort, entity_id, species_name, region), without positions."""
+        if "membership" in self.stored:
+            return self.stored["membership"].drop("pos")
+        return cohorts.cohort_members(self.raw.cohort_pages)
+
+    @cached_property
+    def membership(self) -> DataFrame:
+        if "membership" in self.stored:
+            return self.stored["membership"]
+        return cohorts.membership(self.raw.cohort_pages)
+
+    # ---- scoping --------------------------------------------------------
+    @cached_property
+    def contexts(self) -> DataFrame:
+        return cohorts.contexts(self.raw.team_requests, self.raw.game_cohorts)
+
+    @cached_property
+    def scoped(self) -> DataFrame:
+        return cohorts.scoped_catalog(self.clean_catalog, self.members)
+
+    @cached_property
+    def leading(self) -> DataFrame:
+        if "membership" in self.stored:
+            return self.stored["membership"].filter(F.col("pos") <= cohorts.RESERVED_POSITIONS).select(
+                "cohort", "entity_id", "pos"
+            )
+        return cohorts.leading_members(self.members)
+
+    @cached_property
+    def reserved(self) -> DataFrame:
+        return cohorts.reserved_ids(self.leading)
+
+    @cached_property
+    def starter_options(self) -> DataFrame:
+        return cohorts.starter_options(self.scoped, self.leading)
+
+    # ---- threats and counters ------------------------------------------
+    @cached_property
+    def matches(self) -> DataFrame:
+        return rosters.matched_labels(self.contexts, self.roster_counts)
+
+    @cached_property
+    def matched(self) -> DataFrame:
+        return rosters.matched_counts(self.matches, self.roster_counts)
+
+    @cached_property
+    def opponent_entities(self) -> DataFrame:
+        return rosters.opponent_entities(self.matched, self.scoped)
+
+    @cached_property
+    def histograms(self) -> DataFrame:
+        return rosters.type_histograms(self.opponent_entities)
+
+    @cached_property
+    def threats(self) -> DataFrame:
+        return rosters.rank_threats(self.histograms)
+
+    @cached_property
+    def attackers(self) -> DataFrame:
+        return matrix.best_attackers(self.matrix)
+
+    @cached_property
+    def counters(self) -> DataFrame:
+        return counters.vote_counters(self.threats, self.attackers)
+
+    @cached_property
+    def unknown(self) -> DataFrame:
+        return counters.unknown_categories(self.threats, self.matrix)
+
+    # ---- selection ------------------------------------------------------
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return selection.eligible(self.scoped, self.contexts, self.counters, self.reserved)
+
+    @cached_property
+    def team_arrays(self) -> DataFrame:
+        return selection.team_arrays(self.candidates)
+
+    @cached_property
+    def greedy(self) -> DataFrame:
+        rows = selection.team_rows(self.team_arrays)
+        return rows.select("context", "slot", "entity_id", "name", "cat1", "cat2", "score", "claimed")
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return cohorts.resolve_starters(self.raw.team_requests, self.contexts, self.starter_options, self.scoped)
+
+    @cached_property
+    def teams_full(self) -> DataFrame:
+        """Final team rows with cohort and image, for the reports built on them."""
+        if "teams" in self.stored:
+            return self.stored["teams"]
+        return selection.pinned_teams(self.resolved, self.team_arrays)
+
+    @cached_property
+    def teams(self) -> DataFrame:
+        return self.teams_full.select(
+            "game", "starter_name", "slot", "entity_id", "name", "cat1", "cat2", "score", "claimed", "is_pin"
+        )
+
+    # ---- reports --------------------------------------------------------
+    @cached_property
+    def team_names(self) -> DataFrame:
+        return reports.team_names(self.teams_full)
+
+    @cached_property
+    def alternatives(self) -> DataFrame:
+        return reports.alternatives(self.teams_full, self.scoped, self.reserved)
+
+    @cached_property
+    def scenario_states(self) -> DataFrame:
+        return requests.scenario_status(
+            cohorts.scenarios(self.raw.team_requests), self.contexts, self.resolved, self.team_names
+        )
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return requests.rejects(self.scenario_states, self.unknown)
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        return requests.dedupe(self.raw.team_requests)
+
+    @cached_property
+    def answers(self) -> DataFrame:
+        return requests.answers(self.deduped, self.scenario_states)
+
+    # ---- materialization ------------------------------------------------
+    def materialized(self, root: str) -> "Pipeline":
+        """Write the clean inputs under `root` and return a pipeline that reads them back."""
+        stored = {
+            "clean_catalog": write_table(self.clean_catalog, f"{root}/clean_catalog"),
+            "roster_counts": write_table(self.roster_counts, f"{root}/roster_counts"),
+            "matrix": write_table(self.matrix, f"{root}/type_matrix"),
+            "membership": write_table(self.membership, f"{root}/membership"),
+        }
+        return Pipeline(self.raw, stored)
+
+    def with_teams(self, root: str) -> "Pipeline":
+        """Write the final teams under `root`; the returned pipeline reads them back."""
+        stored = dict(self.stored)
+        stored["teams"] = write_table(self.teams_full, f"{root}/teams")
+        return Pipeline(self.raw, stored)
