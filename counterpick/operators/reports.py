@@ -75,11 +75,12 @@ def alternatives(teams: DataFrame, scoped: DataFrame, reserved: DataFrame) -> Da
     return found
 
 
-ALT_ORDER = [F.asc("cat1"), F.desc("score"), F.asc("entity_id"), F.asc("name")]
+def alternative_order() -> list[F.Column]:
+    return [F.asc("cat1"), F.desc("score"), F.asc("entity_id"), F.asc("name")]
 
 
 def ranked_alternatives(alts: DataFrame) -> DataFrame:
-    ranked = rank_within(alts, SCENARIO, ALT_ORDER, "alt_rank")
+    ranked = rank_within(alts, SCENARIO, alternative_order(), "alt_rank")
     return ranked.select(*SCENARIO, "alt_rank", "entity_id", "name", "cat1", "cat2", "score")
 
 
@@ -121,10 +122,11 @@ def attach_assets(rows: DataFrame, sprites: DataFrame) -> DataFrame:
     """
     with_name = rows.filter(F.col("image").isNotNull()).withColumn("file_name", fx.asset_file_name(F.col("image")))
     with_name = with_name.withColumn("_leaf", fx.file_name_of(F.col("file_name")))
-    files = file_status(sprites)
-    joined = with_name.join(files, "_leaf", "left").filter(
-        F.col("path").isNull() | F.col("path").endswith(F.concat(F.lit("/"), F.col("file_name")))
+    files = file_status(sprites).withColumnRenamed("_leaf", "_file_leaf")
+    matches = (F.col("_leaf") == F.col("_file_leaf")) & F.col("path").endswith(
+        F.concat(F.lit("/"), F.col("file_name"))
     )
+    joined = with_name.join(files, matches, "left").drop("_file_leaf")
     status = (
         F.when(F.col("path").isNull() | (F.col("length") == 0), F.lit("missing"))
         .when(F.col("png"), F.lit("ok"))

@@ -20,7 +20,9 @@ from counterpick.operators.ranking import rank_within, top_rows
 
 TEAM_SIZE = 6
 
-_CANDIDATE_ORDER = [F.desc("score"), F.asc("entity_id"), F.asc("name")]
+def candidate_order() -> list[F.Column]:
+    """Score descending, then entity_id and name ascending."""
+    return [F.desc("score"), F.asc("entity_id"), F.asc("name")]
 
 
 def counter_sets(counters: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def eligible(scoped: DataFrame, ctx: DataFrame, counters: DataFrame, reserved: D
 
 
 def ranked_candidates(cands: DataFrame) -> DataFrame:
-    ranked = rank_within(cands, ["context"], _CANDIDATE_ORDER, "cand_rank")
+    ranked = rank_within(cands, ["context"], candidate_order(), "cand_rank")
     return ranked.select("context", "cand_rank", "entity_id", "name", "cat1", "cat2", "score")
 
 
@@ -80,7 +82,7 @@ _MEMBER_TYPE = (
 
 def team_arrays(cands: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """(context, team) where team is the greedy pick as an array in slot order."""
-    top = top_rows(_carriers(cands), ["context", "category"], _CANDIDATE_ORDER, team_size, "_k")
+    top = top_rows(_carriers(cands), ["context", "category"], candidate_order(), team_size, "_k")
     pool = top.select(
         "context",
         "counters",
