@@ -29,16 +29,18 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def species_elements(pages: DataFrame) -> DataFrame:
-    """One row per member element of a usable page, with the id read from its url."""
-    usable = parsed_pages(pages).filter("usable")
-    return usable.select(
-        "page_id",
+def document_elements(docs: DataFrame) -> DataFrame:
+    """One row per member element of the usable documents, with the id read from its url.
+
+    `docs` holds `cohort`, the parsed body `doc` and the `usable` flag.
+    """
+    return docs.filter("usable").select(
+        *[c for c in ("page_id",) if c in docs.columns],
         "cohort",
         F.col("doc.main_region.name").alias("region"),
         F.explode("doc.member_species").alias("el"),
     ).select(
-        "page_id",
+        *[c for c in ("page_id",) if c in docs.columns],
         "cohort",
         "region",
         F.col("el.name").alias("species_name"),
@@ -47,28 +49,39 @@ def species_elements(pages: DataFrame) -> DataFrame:
     )
 
 
-def cohort_regions(pages: DataFrame) -> DataFrame:
-    usable = parsed_pages(pages).filter("usable")
-    return usable.groupBy("cohort").agg(F.min("doc.main_region.name").alias("region"))
+def species_elements(pages: DataFrame) -> DataFrame:
+    """One row per member element of a usable page, with the id read from its url."""
+    return document_elements(parsed_pages(pages))
 
 
-def cohort_members(pages: DataFrame) -> DataFrame:
-    """Distinct (cohort, entity_id) with the smallest species name and the region; no position."""
+def members_from_documents(docs: DataFrame) -> DataFrame:
+    """Distinct (cohort, entity_id) with the smallest species name and the cohort's region."""
     members = (
-        species_elements(pages)
+        document_elements(docs)
         .filter(F.col("entity_id").isNotNull())
         .groupBy("cohort", "entity_id")
         .agg(F.min("species_name").alias("species_name"))
     )
-    return members.join(cohort_regions(pages), "cohort", "left")
+    regions = docs.filter("usable").groupBy("cohort").agg(F.min("doc.main_region.name").alias("region"))
+    return members.join(regions, "cohort", "left")
 
 
-def membership(pages: DataFrame) -> DataFrame:
+def with_positions(members: DataFrame) -> DataFrame:
     """Membership with `pos`, the rank of entity_id in its cohort, from 1."""
-    ranked = rank_within(cohort_members(pages), ["cohort"], [F.col("entity_id")], "pos")
+    ranked = rank_within(members, ["cohort"], [F.col("entity_id")], "pos")
     return ranked.select("cohort", "entity_id", "species_name", "pos", "region")
 
 
+def cohort_members(pages: DataFrame) -> DataFrame:
+    """Distinct (cohort, entity_id) with the smallest species name and the region; no position."""
+    return members_from_documents(parsed_pages(pages))
+
+
+def membership(pages: DataFrame) -> DataFrame:
+    """Membership with `pos`, the rank of entity_id in its cohort, from 1."""
+    return with_positions(cohort_members(pages))
+
+
 def leading_members(members: DataFrame, k: int = RESERVED_POSITIONS) -> DataFrame:
     """The first k members of each cohort by id, with their position (a bounded top-k)."""
     return top_rows(members.select("cohort", "entity_id"), ["cohort"], [F.col("entity_id")], k, "pos")
