@@ -30,11 +30,20 @@ from counterpick.sources.tables import RawTables, write_table
 class Pipeline:
     raw: RawTables
     stored: dict[str, DataFrame] = field(default_factory=dict)
+    requests: DataFrame | None = None  # a batch of requests to answer instead of the whole log
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "Pipeline":
         return cls(RawTables(spark, source_dir))
 
+    @property
+    def request_log(self) -> DataFrame:
+        return self.requests if self.requests is not None else self.raw.team_requests
+
+    def for_requests(self, batch: DataFrame) -> "Pipeline":
+        """The same pipeline answering only `batch` (its contexts and scenarios)."""
+        return Pipeline(self.raw, dict(self.stored), batch)
+
     # ---- cleaning -------------------------------------------------------
     @cached_property
     def clean_catalog(self) -> DataFrame:
@@ -74,7 +83,7 @@ class Pipeline:
     # ---- scoping --------------------------------------------------------
     @cached_property
     def contexts(self) -> DataFrame:
-        return cohorts.contexts(self.raw.team_requests, self.raw.game_cohorts)
+        return cohorts.contexts(self.request_log, self.raw.game_cohorts)
 
     @cached_property
     def scoped(self) -> DataFrame:
@@ -145,7 +154,7 @@ class Pipeline:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return cohorts.resolve_starters(self.raw.team_requests, self.contexts, self.starter_options, self.scoped)
+        return cohorts.resolve_starters(self.request_log, self.contexts, self.starter_options, self.scoped)
 
     @cached_property
     def teams_full(self) -> DataFrame:
@@ -172,7 +181,7 @@ class Pipeline:
     @cached_property
     def scenario_states(self) -> DataFrame:
         return requests.scenario_status(
-            cohorts.scenarios(self.raw.team_requests), self.contexts, self.resolved, self.team_names
+            cohorts.scenarios(self.request_log), self.contexts, self.resolved, self.team_names
         )
 
     @cached_property
@@ -181,7 +190,7 @@ class Pipeline:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return requests.dedupe(self.raw.team_requests)
+        return requests.dedupe(self.request_log)
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -196,10 +205,10 @@ class Pipeline:
             "matrix": write_table(self.matrix, f"{root}/type_matrix"),
             "membership": write_table(self.membership, f"{root}/membership"),
         }
-        return Pipeline(self.raw, stored)
+        return Pipeline(self.raw, stored, self.requests)
 
     def with_teams(self, root: str) -> "Pipeline":
         """Write the final teams under `root`; the returned pipeline reads them back."""
         stored = dict(self.stored)
         stored["teams"] = write_table(self.teams_full, f"{root}/teams")
-        return Pipeline(self.raw, stored)
+        return Pipeline(self.raw, stored, self.requests)

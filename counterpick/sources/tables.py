@@ -82,3 +82,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` holds a written table (its success marker is present)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
