@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterpick.sources.tables import kept
+
 # Name patterns of the first pass: mega, hisuian, breed and partner forms (case-sensitive).
 VARIANT_PATTERNS = ("Mega", "Hisuian", "Breed", "Partner")
 # Name patterns of the second pass: regional forms (case-sensitive).
@@ -41,7 +43,7 @@ def first_pattern(name: Column, patterns: tuple[str, ...]) -> Column:
 
 def distinct_raw(raw: DataFrame) -> DataFrame:
     """Identical raw rows count once."""
-    return raw.distinct()
+    return kept(raw.distinct())
 
 
 def projected(rows: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def without_names(rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def variant_passes(rows: DataFrame, key: str = "index_no") -> tuple[DataFrame, DataFrame]:
     """Rows after the first pass and after the second pass (with its recount)."""
-    after_variants = without_names(rows, removed_names(rows, VARIANT_PATTERNS, key))
+    after_variants = kept(without_names(rows, removed_names(rows, VARIANT_PATTERNS, key)))
     after_regional = without_names(after_variants, removed_names(after_variants, REGIONAL_PATTERNS, key))
     return after_variants, after_regional
 
@@ -97,7 +99,7 @@ def with_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
 def clean_catalog(raw: DataFrame, flags: DataFrame) -> DataFrame:
     """The clean catalog: one row per distinct raw row that survives both passes."""
     _, survivors = variant_passes(distinct_raw(raw))
-    return with_flags(projected(survivors), flags).select(*CLEAN_COLUMNS)
+    return kept(with_flags(projected(survivors), flags).select(*CLEAN_COLUMNS))
 
 
 def cleaning_counts(raw: DataFrame, flags: DataFrame) -> DataFrame:

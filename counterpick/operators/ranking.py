@@ -20,6 +20,7 @@ executor is lost and a stage is recomputed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +39,16 @@ def rank_within(
     deterministic; ties are numbered in an arbitrary but consistent way.
     """
     keys = [F.col(c) for c in group_cols]
+    # Range partitioning samples its input in a job of its own; keep the input
+    # so that the sample and the sort read it instead of recomputing its plan.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     sorted_rows = (
-        df.repartitionByRange(*keys, *order)
+        kept.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    kept.unpersist()
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     sorted_rows = sorted_rows.withColumn("_part", part).withColumn("_local", local)

@@ -9,6 +9,13 @@ matrix and membership are written as tables and read back, the way the
 whole job runs: later stages start from stored Parquet, and the plans that
 read them are short.
 
+Stages that several later stages read, and whose recomputation would
+repeat large work (the catalog cleaning, the roster fold, the request scan,
+the scoped catalog, the candidate join), are written once as Parquet under
+the shared workspace (`tables.kept`) and read back. Without that, each
+branch of the plan would recompute them: Catalyst pushes different filters
+into each branch, so their shuffles are not shared.
+
 Work is done at the coarsest key possible: cleaning once, threats,
 counters and the greedy team once per context, and only the pin and the
 alternatives per (game, starter) scenario.
@@ -23,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpick.operators import catalog, cohorts, counters, matrix, reports, requests, rosters, selection
-from counterpick.sources.tables import RawTables, write_table
+from counterpick.sources.tables import RawTables, kept, write_table
 
 
 @dataclass(eq=False)
@@ -59,7 +66,7 @@ class Pipeline:
     def roster_counts(self) -> DataFrame:
         if "roster_counts" in self.stored:
             return self.stored["roster_counts"]
-        return rosters.roster_counts(self.roster_rows)
+        return kept(rosters.roster_counts(self.roster_rows))
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -72,7 +79,7 @@ class Pipeline:
         """Distinct (cohort, entity_id, species_name, region), without positions."""
         if "membership" in self.stored:
             return self.stored["membership"].drop("pos")
-        return cohorts.cohort_members(self.raw.cohort_pages)
+        return kept(cohorts.cohort_members(self.raw.cohort_pages))
 
     @cached_property
     def membership(self) -> DataFrame:
@@ -83,11 +90,11 @@ class Pipeline:
     # ---- scoping --------------------------------------------------------
     @cached_property
     def contexts(self) -> DataFrame:
-        return cohorts.contexts(self.request_log, self.raw.game_cohorts)
+        return kept(cohorts.contexts(self.request_log, self.raw.game_cohorts))
 
     @cached_property
     def scoped(self) -> DataFrame:
-        return cohorts.scoped_catalog(self.clean_catalog, self.members)
+        return kept(cohorts.scoped_catalog(self.clean_catalog, self.members))
 
     @cached_property
     def leading(self) -> DataFrame:
@@ -112,7 +119,7 @@ class Pipeline:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return rosters.matched_counts(self.matches, self.roster_counts)
+        return kept(rosters.matched_counts(self.matches, self.roster_counts))
 
     @cached_property
     def opponent_entities(self) -> DataFrame:
@@ -124,7 +131,7 @@ class Pipeline:
 
     @cached_property
     def threats(self) -> DataFrame:
-        return rosters.rank_threats(self.histograms)
+        return kept(rosters.rank_threats(self.histograms))
 
     @cached_property
     def attackers(self) -> DataFrame:
@@ -145,7 +152,7 @@ class Pipeline:
 
     @cached_property
     def team_arrays(self) -> DataFrame:
-        return selection.team_arrays(self.candidates)
+        return kept(selection.team_arrays(self.candidates))
 
     @cached_property
     def greedy(self) -> DataFrame:
@@ -154,14 +161,14 @@ class Pipeline:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return cohorts.resolve_starters(self.request_log, self.contexts, self.starter_options, self.scoped)
+        return kept(cohorts.resolve_starters(self.request_log, self.contexts, self.starter_options, self.scoped))
 
     @cached_property
     def teams_full(self) -> DataFrame:
         """Final team rows with cohort and image, for the reports built on them."""
         if "teams" in self.stored:
             return self.stored["teams"]
-        return selection.pinned_teams(self.resolved, self.team_arrays)
+        return kept(selection.pinned_teams(self.resolved, self.team_arrays))
 
     @cached_property
     def teams(self) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,3 +96,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a written table (its success marker is present)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet to a fresh folder of the shared workspace and continue from it.
+
+    A stage read by several branches of a plan is otherwise recomputed in
+    each of them: Catalyst pushes different filters and projections into
+    every branch, so the branches stop being identical and their shuffles
+    cannot be shared. A written Parquet copy keeps file-size statistics (so
+    small stages are still broadcast) and columnar reads, and each copy has
+    a folder of its own, so no earlier result is ever overwritten.
+    """
+    path = f"{workspace(df.sparkSession)}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
