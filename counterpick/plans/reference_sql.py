@@ -223,7 +223,8 @@ resolved AS (
          p.image AS pin_image
   FROM starters st LEFT JOIN LATERAL (
     SELECT * FROM scoped s WHERE s.cohort = st.cohort AND s.entity_id = st.st[1] + 2
-    ORDER BY s.name, s.cat1, s.cat2, s.score, s.image LIMIT 1) p ON true
+    ORDER BY s.name, s.cat1 NULLS FIRST, s.cat2 NULLS FIRST, s.score NULLS FIRST, s.image NULLS FIRST
+    LIMIT 1) p ON true
 )"""
 
 TEAMS = """
@@ -503,12 +504,16 @@ WHERE category IS NOT NULL AND category <> '' GROUP BY cohort, category
 LOOKUP_BY_NAME_SQL = _with(
     SCOPED + "," + CONTEXTS,
     """
-SELECT game, starter_name, r[1] AS entity_id, r[2] AS name, r[3] AS cat1, r[4] AS cat2, r[5] AS score FROM (
-  SELECT s.game, s.starter_name, min((x.entity_id, x.name, x.cat1, x.cat2, x.score)) AS r
+SELECT game, starter_name, entity_id, name, cat1, cat2, score FROM (
+  SELECT s.game, s.starter_name, x.entity_id, x.name, x.cat1, x.cat2, x.score,
+         row_number() OVER (PARTITION BY s.game, s.starter_name
+                            ORDER BY x.entity_id, x.name, x.cat1 NULLS FIRST, x.cat2 NULLS FIRST,
+                                     x.score NULLS FIRST) AS k
   FROM (SELECT DISTINCT game, starter_name FROM team_requests WHERE game IS NOT NULL AND starter_name IS NOT NULL) s
   JOIN contexts c ON c.context = s.game
   JOIN scoped x ON x.cohort = c.cohort AND lower(x.name) = lower(s.starter_name)
-  WHERE c.cohort > 0 GROUP BY s.game, s.starter_name)
+  WHERE c.cohort > 0)
+WHERE k = 1
 """,
 )
 
