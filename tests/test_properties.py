@@ -46,7 +46,9 @@ def test_alternatives_are_not_members(pipeline):
 def test_answers_do_not_depend_on_batching_or_order(spark, pipeline):
     log = pipeline.raw.team_requests
     whole = pipeline.answers
-    halves = [h.orderBy(F.rand(7)) for h in log.randomSplit([0.5, 0.5], seed=11)]
+    # Split by request, so that retried copies of one request stay in one batch.
+    ids = log.select("request_id").distinct().randomSplit([0.5, 0.5], seed=11)
+    halves = [log.join(i, "request_id", "left_semi").orderBy(F.rand(7)) for i in ids]
     parts = [pipeline.for_requests(h).answers for h in halves]
     batched = parts[0].unionByName(parts[1])
     assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
