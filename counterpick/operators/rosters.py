@@ -26,11 +26,14 @@ def relabelled(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def roster(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per member name piece of every raw row: (label, opponent, member), a bag."""
     rows = relabelled(raw, aliases).filter(F.col("member").isNotNull())
-    return rows.select(
+    # Explode, drop empty pieces, then trim: the same as fx.member_pieces, without
+    # higher-order functions, so the whole step stays in generated code.
+    pieces = rows.select(
         "label",
         F.col("gym_leader").alias("opponent"),
-        F.explode(fx.member_pieces(F.col("member"))).alias("member"),
+        F.explode(F.split(F.col("member"), ", ", -1)).alias("piece"),
     )
+    return pieces.filter(F.col("piece") != "").select("label", "opponent", F.trim("piece").alias("member"))
 
 
 def roster_counts(roster_rows: DataFrame) -> DataFrame:
