@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the raw tables.
+"""Expected-result SQL for the jobs, written for DuckDB over the raw tables.
 
 Each query is stated independently of the Spark plan, as plainly as the
 rules allow (full sorts, a row-by-row recursive walk for the greedy pick,

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with the DuckDB reference SQL as multisets."""
+"""Helpers that compare a Spark result with the DuckDB expected-result SQL as multisets."""
 
 from __future__ import annotations
 

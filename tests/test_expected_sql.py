@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ import os
 import pytest
 
 from compare import differences
-from counterpick.plans import jobs, reference_sql
+from counterpick.plans import jobs, expected_sql
 
-NAMES = sorted(reference_sql.QUERIES)
+NAMES = sorted(expected_sql.QUERIES)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_on_smallest_scale(spark, data_dir, name):
+def test_matches_expected_sql_on_smallest_scale(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
-    assert differences(getattr(jobs, name)(spark, folder), folder, reference_sql.QUERIES[name]) is None
+    assert differences(getattr(jobs, name)(spark, folder), folder, expected_sql.QUERIES[name]) is None
 
 
 ODD = ["ingest_catalog", "ingest_cohort_membership", "membership_rejects", "ingest_rosters", "split_members",
@@ -24,8 +24,8 @@ ODD = ["ingest_catalog", "ingest_cohort_membership", "membership_rejects", "inge
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_on_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy of the tables")
-    assert differences(getattr(jobs, name)(spark, folder), folder, reference_sql.QUERIES[name]) is None
+    assert differences(getattr(jobs, name)(spark, folder), folder, expected_sql.QUERIES[name]) is None
