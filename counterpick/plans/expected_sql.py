@@ -703,6 +703,94 @@ files AS (SELECT path, length, starts_with(hex(content), '89504E470D0A1A0A') AS
 named AS (SELECT entity_id, name, replace(image, 'images/', '') AS file_name FROM clean WHERE image IS NOT NULL)""",
 )
 
+
+FILES = """
+files AS (SELECT path, length, starts_with(hex(content), '89504E470D0A1A0A') AS png FROM sprite_files)"""
+
+ENTITY_CARDS_SQL = _with(
+    _PIPE + "," + FILES,
+    """
+SELECT t.game, t.starter_name, t.slot, t.name,
+       upper(substr(t.name, 1, 1)) || lower(substr(t.name, 2)) AS display_name,
+       CASE WHEN t.cat2 IS NULL OR t.cat2 = '' THEN t.cat1 ELSE t.cat1 || '/' || t.cat2 END AS label,
+       t.score,
+       replace(t.image, 'images/', '') AS file_name,
+       CASE WHEN t.image IS NULL OR f.path IS NULL OR f.length = 0 THEN 'missing'
+            WHEN f.png THEN 'ok' ELSE 'unreadable' END AS image_status
+FROM teams_full t
+LEFT JOIN files f ON t.image IS NOT NULL AND ends_with(f.path, '/' || replace(t.image, 'images/', ''))
+""",
+)
+
+SPRITE_STATUS_COUNTS_SQL = _with(
+    CLEAN + "," + FILES,
+    """
+SELECT 'row' AS kind, s.status, coalesce(c.n, 0) AS n
+FROM (VALUES ('ok'), ('unreadable'), ('missing'), ('no_image')) s(status)
+LEFT JOIN (SELECT status, count(*) AS n FROM attached GROUP BY status
+           UNION ALL SELECT 'no_image', count(*) FROM clean WHERE image IS NULL) c ON c.status = s.status
+UNION ALL
+SELECT 'file', 'unused', count(*) FROM sprite_files x
+WHERE NOT EXISTS (SELECT 1 FROM named n WHERE n.file_name = string_split(x.path, '/')[-1])
+""",
+    extra="""
+named AS (SELECT entity_id, name, replace(image, 'images/', '') AS file_name FROM clean WHERE image IS NOT NULL),
+attached AS (
+  SELECT CASE WHEN f.path IS NULL OR f.length = 0 THEN 'missing' WHEN f.png THEN 'ok' ELSE 'unreadable' END AS status
+  FROM named n LEFT JOIN files f ON ends_with(f.path, '/' || n.file_name)
+)""",
+)
+
+MATRIX_AXIS_MISMATCH_SQL = _with(
+    MATRIX,
+    """
+SELECT 'row_only' AS kind, types AS attacker, NULL::VARCHAR AS defender, NULL::VARCHAR AS raw
+FROM (SELECT DISTINCT types FROM type_chart) WHERE types NOT IN (SELECT defender FROM cells)
+UNION ALL
+SELECT 'column_only', NULL, d.defender, NULL FROM (SELECT DISTINCT defender FROM cells) d
+WHERE d.defender NOT IN (SELECT types FROM type_chart)
+UNION ALL
+SELECT 'bad_cell', c.types, c.defender, c.raw FROM cells c
+WHERE c.types IN (SELECT category FROM categories) AND c.defender IN (SELECT category FROM categories)
+  AND c.raw IS NOT NULL AND trim(c.raw) <> ''
+  AND NOT regexp_full_match(replace(trim(c.raw), ',', '.'), '([0-9]+|[0-9]*\\.[0-9]+)')
+""",
+)
+
+WHAT_IF_PINS_SQL = _with(
+    _PIPE,
+    """
+SELECT b.context, b.pin_id, b.pin_name, g.slot, g.entity_id, g.name, false AS is_pin
+FROM what_if_target b JOIN greedy g ON g.context = b.context AND g.slot <> b.target
+UNION ALL
+SELECT context, pin_id, pin_name, CAST(target AS INTEGER), pin_id, pin_name, true FROM what_if_target
+""",
+    extra="""
+what_if_pins_all AS (
+  SELECT c.context, s.entity_id AS pin_id, s.name AS pin_name, s.cat1 AS pin_cat1, s.cat2 AS pin_cat2,
+         row_number() OVER (PARTITION BY c.context, s.entity_id, s.name
+                            ORDER BY s.cat1 NULLS FIRST, s.cat2 NULLS FIRST, s.score NULLS FIRST,
+                                     s.image NULLS FIRST) AS k
+  FROM contexts c JOIN scoped s ON s.cohort = c.cohort WHERE c.cohort > 0
+),
+what_if_base AS (
+  SELECT w.*, coalesce(z.size, 0) AS size,
+         list_filter([w.pin_cat1, w.pin_cat2], lambda c: c IS NOT NULL AND c <> '') AS pin_cats
+  FROM what_if_pins_all w LEFT JOIN team_sizes z ON z.context = w.context WHERE w.k = 1
+),
+what_if_target AS (
+  SELECT b.*,
+    CASE
+      WHEN b.size < 6 THEN b.size + 1
+      WHEN EXISTS (SELECT 1 FROM greedy g WHERE g.context = b.context AND list_contains(b.pin_cats, g.claimed))
+        THEN (SELECT min(g.slot) FROM greedy g WHERE g.context = b.context
+              AND (list_contains(b.pin_cats, g.cat1) OR list_contains(b.pin_cats, g.cat2)))
+      ELSE (SELECT g.slot FROM greedy g WHERE g.context = b.context ORDER BY g.score, g.slot LIMIT 1)
+    END AS target
+  FROM what_if_base b
+)""",
+)
+
 QUERIES: dict[str, str] = {
     name: sql
     for name, sql in {
@@ -761,6 +849,10 @@ QUERIES: dict[str, str] = {
         "daily_request_volume": DAILY_REQUEST_VOLUME_SQL,
         "late_arrivals": LATE_ARRIVALS_SQL,
         "attach_assets": ATTACH_ASSETS_SQL,
+        "entity_cards": ENTITY_CARDS_SQL,
+        "sprite_status_counts": SPRITE_STATUS_COUNTS_SQL,
+        "matrix_axis_mismatch": MATRIX_AXIS_MISMATCH_SQL,
+        "what_if_pins": WHAT_IF_PINS_SQL,
     }.items()
     if sql
 }
