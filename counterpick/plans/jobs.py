@@ -278,7 +278,7 @@ def recommend(spark: SparkSession, source_dir: str) -> Pipeline:
 
     Returns the pipeline bound to the written tables.
     """
-    root = output_root(spark, source_dir)
+    root = f"{output_root(spark, source_dir)}/recommend"
     p = _pipe(spark, source_dir).materialized(root).with_teams(root)
     write_table(reports.ranked_alternatives(p.alternatives), f"{root}/alternatives")
     write_table(p.rejects, f"{root}/rejects")

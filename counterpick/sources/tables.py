@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -49,7 +50,9 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
     On a cluster this is the reliable shared storage named by
-    `spark.checkpoint.dir`; jobs never fall back to a machine-local folder.
+    `spark.checkpoint.dir`, and a job without it fails rather than fall back
+    to a machine-local folder. Only a local-mode session, whose one machine
+    is all the storage there is, gets a fresh temporary folder.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
@@ -57,6 +60,10 @@ def workspace(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A local session has no cluster storage: its own machine is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="counterpick-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
