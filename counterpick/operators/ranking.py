@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from counterpick.sources.tables import workspace
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -38,6 +40,7 @@ def rank_within(
     `order` must make a total order inside a group for the result to be
     deterministic; ties are numbered in an arbitrary but consistent way.
     """
+    workspace(df.sparkSession)  # the checkpoint below needs the shared folder
     keys = [F.col(c) for c in group_cols]
     # Range partitioning samples its input in a job of its own; keep the input
     # so that the sample and the sort read it instead of recomputing its plan.
