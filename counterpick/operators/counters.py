@@ -26,7 +26,15 @@ def vote_counters(threats: DataFrame, attackers: DataFrame, top_n: int = TOP_COU
     return ranked.filter(F.col("counter_rank") <= top_n).select("context", "counter_rank", "category", "votes")
 
 
-def unknown_categories(threats: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Threats whose category is not a matrix category (exact comparison)."""
+def unknown_categories(threats: DataFrame, matrix: DataFrame, strict: bool = False) -> DataFrame:
+    """Threats whose category is not a matrix category (exact comparison).
+
+    With `strict`, evaluating the result fails on the first such threat
+    instead of listing it, for jobs that must not run on an incomplete matrix.
+    """
     known = matrix.select(F.col("attacker").alias("category")).distinct()
-    return threats.join(known, "category", "left_anti").select("context", "threat_rank", "category")
+    unknown = threats.join(known, "category", "left_anti").select("context", "threat_rank", "category")
+    if not strict:
+        return unknown
+    failure = F.raise_error(F.concat(F.lit("category missing from the matrix: "), F.col("category")))
+    return unknown.withColumn("category", F.coalesce(failure.cast("string"), F.col("category")))

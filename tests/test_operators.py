@@ -197,3 +197,15 @@ def test_matrix_axes(spark):
     assert long == {("A", "A"): 2.0, ("A", "B"): 1.0, ("B", "A"): 0.5, ("B", "B"): 0.0}
     kinds = sorted((r.kind, r.attacker, r.defender) for r in matrix.axis_mismatch(wide).collect())
     assert kinds == [("column_only", None, "C"), ("row_only", "S", None)]
+
+
+def test_unknown_categories_strict(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    threats = spark.createDataFrame([("c", 1, "ember"), ("c", 2, "Ember")], "context string, threat_rank long, category string")
+    long = spark.createDataFrame([("Ember", "Ember", 1.0)], "attacker string, defender string, multiplier double")
+    assert [r.category for r in counters.unknown_categories(threats, long).collect()] == ["ember"]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        counters.unknown_categories(threats, long, strict=True).collect()
