@@ -178,3 +178,29 @@ def entity_cards(teams: DataFrame, sprites: DataFrame) -> DataFrame:
         "file_name",
         F.col("status").alias("image_status"),
     )
+
+
+def threat_coverage(teams: DataFrame, threats: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per scenario and threat of its context: the best multiplier the team's categories reach.
+
+    `covered` is true when some member's category hits the threat for more
+    than neutral damage. A threat the matrix does not know has a null best
+    multiplier and is not covered.
+    """
+    scen = teams.select(*SCENARIO).distinct()
+    targets = scen.join(threats.withColumnRenamed("context", "game"), "game").select(
+        *SCENARIO, "threat_rank", "category"
+    )
+    cats = teams.select(*SCENARIO, F.explode(F.array_distinct(F.array("cat1", "cat2"))).alias("attacker")).filter(
+        fx.non_empty(F.col("attacker"))
+    ).distinct()
+    hits = cats.join(matrix, "attacker").select(*SCENARIO, F.col("defender").alias("category"), "multiplier")
+    best = hits.groupBy(*SCENARIO, "category").agg(F.max("multiplier").alias("best_multiplier"))
+    joined = targets.join(best, [*SCENARIO, "category"], "left")
+    return joined.select(
+        *SCENARIO,
+        "threat_rank",
+        "category",
+        "best_multiplier",
+        F.coalesce(F.col("best_multiplier") > 1.0, F.lit(False)).alias("covered"),
+    )

@@ -791,6 +791,23 @@ what_if_target AS (
 )""",
 )
 
+THREAT_COVERAGE_SQL = _with(
+    _PIPE,
+    """
+SELECT s.game, s.starter_name, t.threat_rank, t.category, b.best AS best_multiplier,
+       coalesce(b.best > 1.0, false) AS covered
+FROM (SELECT DISTINCT game, starter_name FROM teams) s
+JOIN threats t ON t.context = s.game
+LEFT JOIN (
+  SELECT c.game, c.starter_name, m.defender, max(m.multiplier) AS best
+  FROM (SELECT DISTINCT game, starter_name, unnest(list_distinct([cat1, cat2])) AS attacker FROM teams) c
+  JOIN long_matrix m ON m.attacker = c.attacker
+  WHERE c.attacker IS NOT NULL AND c.attacker <> ''
+  GROUP BY ALL
+) b ON b.game = s.game AND b.starter_name = s.starter_name AND b.defender = t.category
+""",
+)
+
 QUERIES: dict[str, str] = {
     name: sql
     for name, sql in {
@@ -853,6 +870,7 @@ QUERIES: dict[str, str] = {
         "sprite_status_counts": SPRITE_STATUS_COUNTS_SQL,
         "matrix_axis_mismatch": MATRIX_AXIS_MISMATCH_SQL,
         "what_if_pins": WHAT_IF_PINS_SQL,
+        "threat_coverage": THREAT_COVERAGE_SQL,
     }.items()
     if sql
 }

@@ -314,6 +314,12 @@ def entity_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.entity_cards(p.teams_full.drop("cohort"), p.raw.sprite_files)
 
 
+def threat_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How hard each recommended team's categories hit every threat of its context."""
+    p = _pipe(spark, source_dir)
+    return reports.threat_coverage(p.teams, p.threats, p.matrix)
+
+
 def alternatives_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
     return reports.alternatives_summary(p.teams, p.alternatives)
