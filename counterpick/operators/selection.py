@@ -176,29 +176,50 @@ def pinned_teams(resolved: DataFrame, teams: DataFrame, team_size: int = TEAM_SI
 
 
 def what_if_pins(ctx: DataFrame, teams: DataFrame, scoped: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
-    """Per context, the final team for every scoped row of its cohort taken as the pin."""
+    """Per context, the final team for every scoped row of its cohort taken as the pin.
+
+    The replacement rules depend on the pin only through its two categories,
+    so the replaced slot is worked out once per (context, category pair), a
+    small table, and the output rows (which grow as contexts times cohort
+    size) come from plain joins: every pin with its slot, and every team
+    member except the one in that slot.
+    """
     pins = scoped.groupBy("cohort", F.col("entity_id").alias("pin_id"), F.col("name").alias("pin_name")).agg(
         F.min(F.struct("cat1", "cat2", "score", "image")).alias("p")
-    ).select(
+    ).select("cohort", "pin_id", "pin_name", F.col("p.cat1").alias("pin_cat1"), F.col("p.cat2").alias("pin_cat2"))
+    contexts = ctx.filter(F.col("cohort") > 0).select("context", "cohort")
+    pairs = pins.select("cohort", "pin_cat1", "pin_cat2").distinct()
+    per_pair = contexts.join(slotted(teams), "context", "left").join(pairs, "cohort")
+    empty = "cast(array() as array<struct<slot:int,entity_id:bigint,name:string,cat1:string,cat2:string,score:int,image:string,claimed:string>>)"
+    per_pair = per_pair.withColumn("team", F.coalesce(F.col("team"), F.expr(empty))).withColumn(
+        "pin_cats", F.filter(F.array("pin_cat1", "pin_cat2"), lambda c: c.isNotNull() & (c != F.lit("")))
+    )
+    target = F.when(F.size("team") < team_size, F.size("team") + 1).otherwise(F.expr(_TARGET))
+    slots = per_pair.select(
+        "context",
         "cohort",
-        "pin_id",
-        "pin_name",
-        F.col("p.cat1").alias("pin_cat1"),
-        F.col("p.cat2").alias("pin_cat2"),
-        F.col("p.score").alias("pin_score"),
-        F.col("p.image").alias("pin_image"),
+        F.col("pin_cat1").alias("_c1"),
+        F.col("pin_cat2").alias("_c2"),
+        target.cast("int").alias("target"),
+    )
+    placed = pins.join(
+        slots,
+        (pins.cohort == slots.cohort) & pins.pin_cat1.eqNullSafe(slots._c1) & pins.pin_cat2.eqNullSafe(slots._c2),
+    ).select("context", "pin_id", "pin_name", "target")
+    members = team_rows(teams).select("context", "slot", "entity_id", "name")
+    stay = placed.join(members, "context").filter(F.col("slot") != F.col("target")).select(
+        "context", "pin_id", "pin_name", "slot", "entity_id", "name", F.lit(False).alias("is_pin")
     )
-    with_team = ctx.filter(F.col("cohort") > 0).join(slotted(teams), "context", "left")
-    final = apply_pin(with_team.join(pins, "cohort"), team_size)
-    return final.select("context", "pin_id", "pin_name", F.explode("final").alias("m")).select(
+    pinned = placed.select(
         "context",
         "pin_id",
         "pin_name",
-        F.col("m.slot").alias("slot"),
-        F.col("m.entity_id").alias("entity_id"),
-        F.col("m.name").alias("name"),
-        F.col("m.is_pin").alias("is_pin"),
+        F.col("target").alias("slot"),
+        F.col("pin_id").alias("entity_id"),
+        F.col("pin_name").alias("name"),
+        F.lit(True).alias("is_pin"),
     )
+    return stay.unionByName(pinned)
 
 
 def counter_coverage(counters: DataFrame, cands: DataFrame) -> DataFrame:
