@@ -188,7 +188,7 @@ def threat_coverage(teams: DataFrame, threats: DataFrame, matrix: DataFrame) ->
     multiplier and is not covered.
     """
     scen = teams.select(*SCENARIO).distinct()
-    targets = scen.join(threats.withColumnRenamed("context", "game"), "game").select(
+    targets = scen.withColumn("context", F.lower("game")).join(threats, "context").select(
         *SCENARIO, "threat_rank", "category"
     )
     cats = teams.select(*SCENARIO, F.explode(F.array_distinct(F.array("cat1", "cat2"))).alias("attacker")).filter(

@@ -56,10 +56,11 @@ def rejects(scenario_states: DataFrame, unknown: DataFrame) -> DataFrame:
     failed = scenario_states.filter(F.col("status").isin("unknown_context", "invalid_starter")).select(
         "game", "starter_name", F.col("status").alias("reason")
     )
-    contexts = unknown.select(F.col("context").alias("game")).distinct()
-    missing = scenario_states.filter(F.col("game").isNotNull() & (F.col("status") != "unknown_context")).join(
-        contexts, "game", "left_semi"
-    ).select("game", "starter_name", F.lit("unknown_category").alias("reason"))
+    contexts = unknown.select(F.lower("context").alias("_key")).distinct()
+    candidates = scenario_states.filter(F.col("game").isNotNull() & (F.col("status") != "unknown_context"))
+    missing = candidates.withColumn("_key", F.lower("game")).join(contexts, "_key", "left_semi").select(
+        "game", "starter_name", F.lit("unknown_category").alias("reason")
+    )
     return failed.unionByName(missing)
 
 

@@ -166,9 +166,8 @@ def apply_pin(df: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
 
 def pinned_teams(resolved: DataFrame, teams: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """Final team rows per scenario: the context's greedy team with the pin put in."""
-    joined = resolved.join(
-        slotted(teams).withColumnRenamed("context", "game"), "game", "left"
-    )
+    keyed = slotted(teams).withColumnRenamed("context", "_key")
+    joined = resolved.withColumn("_key", F.lower("game")).join(keyed, "_key", "left").drop("_key")
     final = apply_pin(joined, team_size)
     return final.select("game", "starter_name", "cohort", F.explode("final").alias("m")).select(
         "game", "starter_name", "cohort", "m.*"

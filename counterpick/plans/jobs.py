@@ -149,46 +149,54 @@ def resolve_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).matches.select("context", "label", "n_rows")
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.matches.select("context", "label", "n_rows"))
 
 
 def roster_by_opponent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rosters.roster_by_opponent(_pipe(spark, source_dir).matched)
+    p = _pipe(spark, source_dir)
+    return p.spelled(rosters.roster_by_opponent(p.matched))
 
 
 def opponent_entities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).opponent_entities
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.opponent_entities)
 
 
 def type_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).histograms
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.histograms)
 
 
 def rank_threats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).threats
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.threats)
 
 
 def vote_counters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).counters
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.counters)
 
 
 def unknown_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).unknown
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.unknown)
 
 
 def unmatched_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
-    return rosters.unmatched_opponents(p.matched, p.scoped, p.clean_catalog)
+    return p.spelled(rosters.unmatched_opponents(p.matched, p.scoped, p.clean_catalog))
 
 
 def opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
     labelled = rosters.relabelled(p.raw.trainer_rosters, p.raw.label_aliases)
-    return rosters.opponent_strength(labelled, p.matches, p.matched, p.scoped)
+    return p.spelled(rosters.opponent_strength(labelled, p.matches, p.matched, p.scoped))
 
 
 def approx_distinct_opponent_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rosters.approx_distinct_members(_pipe(spark, source_dir).matched)
+    p = _pipe(spark, source_dir)
+    return p.spelled(rosters.approx_distinct_members(p.matched))
 
 
 # ---- cohorts and starters ---------------------------------------------------
@@ -222,16 +230,18 @@ def resolve_starter(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- selection ---------------------------------------------------------------
 
 def eligible_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return selection.ranked_candidates(_pipe(spark, source_dir).candidates)
+    p = _pipe(spark, source_dir)
+    return p.spelled(selection.ranked_candidates(p.candidates))
 
 
 def select_diverse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).greedy
+    p = _pipe(spark, source_dir)
+    return p.spelled(p.greedy)
 
 
 def counter_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
-    return selection.counter_coverage(p.counters, p.candidates)
+    return p.spelled(selection.counter_coverage(p.counters, p.candidates))
 
 
 def pin_member(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,7 +250,7 @@ def pin_member(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def what_if_pins(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
-    return selection.what_if_pins(p.contexts, p.team_arrays, p.scoped)
+    return p.spelled(selection.what_if_pins(p.context_keys, p.team_arrays, p.scoped))
 
 
 def context_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,11 +265,12 @@ def context_report(spark: SparkSession, source_dir: str) -> DataFrame:
     team = ordered(p.greedy, "slot", "name").withColumnRenamed("v", "team")
     n_cands = p.candidates.groupBy("context").agg(F.count(F.lit(1)).alias("n_candidates"))
     empty = F.array().cast("array<string>")
+    keyed = p.contexts.withColumn("_key", F.lower("context"))
     joined = (
-        p.contexts.join(threats, "context", "left")
-        .join(counter_list, "context", "left")
-        .join(n_cands, "context", "left")
-        .join(team, "context", "left")
+        keyed.join(threats.withColumnRenamed("context", "_key"), "_key", "left")
+        .join(counter_list.withColumnRenamed("context", "_key"), "_key", "left")
+        .join(n_cands.withColumnRenamed("context", "_key"), "_key", "left")
+        .join(team.withColumnRenamed("context", "_key"), "_key", "left")
     )
     return joined.select(
         "context",

@@ -92,6 +92,23 @@ class Pipeline:
     def contexts(self) -> DataFrame:
         return kept(cohorts.contexts(self.request_log, self.raw.game_cohorts))
 
+    @cached_property
+    def context_keys(self) -> DataFrame:
+        """Distinct lower-cased context names with their cohort.
+
+        Everything computed per context depends only on the lower-cased name
+        (cohort lookup and label matching ignore case), so spellings that
+        differ in case share one key and the work is done once per key.
+        """
+        keys = self.contexts.select(F.lower("context").alias("context"), "cohort").distinct()
+        return kept(keys)
+
+    def spelled(self, df: DataFrame) -> DataFrame:
+        """Rows keyed by lower-cased context, repeated for every requested spelling of it."""
+        names = self.contexts.select(F.col("context").alias("_spelling"), F.lower("context").alias("context"))
+        out = df.join(names, "context").withColumn("context", F.col("_spelling"))
+        return out.select(*df.columns)
+
     @cached_property
     def scoped(self) -> DataFrame:
         return kept(cohorts.scoped_catalog(self.clean_catalog, self.members))
@@ -115,7 +132,7 @@ class Pipeline:
     # ---- threats and counters ------------------------------------------
     @cached_property
     def matches(self) -> DataFrame:
-        return rosters.matched_labels(self.contexts, self.roster_counts)
+        return rosters.matched_labels(self.context_keys, self.roster_counts)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -148,7 +165,7 @@ class Pipeline:
     # ---- selection ------------------------------------------------------
     @cached_property
     def candidates(self) -> DataFrame:
-        return selection.eligible(self.scoped, self.contexts, self.counters, self.reserved)
+        return selection.eligible(self.scoped, self.context_keys, self.counters, self.reserved)
 
     @cached_property
     def team_arrays(self) -> DataFrame:
