@@ -30,7 +30,7 @@ def test_distinct_sessions_within_five_percent(spark, folder):
 def test_distinct_opponent_names_within_five_percent(spark, folder):
     p = Pipeline.from_folder(spark, folder)
     est = jobs.approx_distinct_opponent_names(spark, folder)
-    exact = p.matched.groupBy("context").agg(F.count_distinct("member").alias("exact"))
+    exact = p.spelled(p.matched.groupBy("context").agg(F.count_distinct("member").alias("exact")))
     joined = est.join(exact, "context", "full_outer")
     assert joined.filter(F.col("est_names").isNull() | F.col("exact").isNull()).count() == 0
     assert joined.filter(F.abs(F.col("est_names") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
