@@ -100,8 +100,7 @@ class Pipeline:
         (cohort lookup and label matching ignore case), so spellings that
         differ in case share one key and the work is done once per key.
         """
-        keys = self.contexts.select(F.lower("context").alias("context"), "cohort").distinct()
-        return kept(keys)
+        return self.contexts.select(F.lower("context").alias("context"), "cohort").distinct()
 
     def spelled(self, df: DataFrame) -> DataFrame:
         """Rows keyed by lower-cased context, repeated for every requested spelling of it."""
@@ -185,7 +184,7 @@ class Pipeline:
         """Final team rows with cohort and image, for the reports built on them."""
         if "teams" in self.stored:
             return self.stored["teams"]
-        return kept(selection.pinned_teams(self.resolved, self.team_arrays))
+        return selection.pinned_teams(self.resolved, self.team_arrays)
 
     @cached_property
     def teams(self) -> DataFrame:
