@@ -174,6 +174,39 @@ def pinned_teams(resolved: DataFrame, teams: DataFrame, team_size: int = TEAM_SI
     )
 
 
+def pin_effects(resolved: DataFrame, teams: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
+    """Per resolved scenario: which rule placed the pin, whom it replaced, and whether a claim was lost.
+
+    `rule` is 'none' (no pin), 'append', 'overlap' or 'weakest'. A replaced
+    member's claimed category is lost when no member of the final team
+    carries it on either side, so the team no longer covers that counter.
+    """
+    keyed = slotted(teams).withColumnRenamed("context", "_key")
+    df = resolved.withColumn("_key", F.lower("game")).join(keyed, "_key", "left").drop("_key")
+    df = apply_pin(df, team_size)
+    rule = (
+        F.when(F.col("pin_id").isNull(), F.lit("none"))
+        .when(F.size("team") < team_size, F.lit("append"))
+        .when(F.expr("exists(team, m -> array_contains(pin_cats, m.claimed))"), F.lit("overlap"))
+        .otherwise(F.lit("weakest"))
+    )
+    df = df.withColumn("rule", rule).withColumn(
+        "_replaced",
+        F.when(F.col("rule").isin("overlap", "weakest"), F.expr("try_element_at(filter(team, m -> m.slot = target), 1)")),
+    )
+    final_cats = F.expr("filter(flatten(transform(final, m -> array(m.cat1, m.cat2))), c -> c IS NOT NULL)")
+    lost = F.when(F.col("_replaced.claimed").isNotNull(), ~F.array_contains(final_cats, F.col("_replaced.claimed")))
+    return df.select(
+        "game",
+        "starter_name",
+        "rule",
+        F.col("_replaced.slot").alias("replaced_slot"),
+        F.col("_replaced.name").alias("replaced_name"),
+        F.col("_replaced.claimed").alias("replaced_claim"),
+        lost.alias("claim_lost"),
+    )
+
+
 def what_if_pins(ctx: DataFrame, teams: DataFrame, scoped: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """Per context, the final team for every scoped row of its cohort taken as the pin.
 

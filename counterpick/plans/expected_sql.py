@@ -808,6 +808,28 @@ LEFT JOIN (
 """,
 )
 
+PIN_CONFLICTS_SQL = _with(
+    _PIPE,
+    """
+SELECT e.game, e.starter_name, e.rule, e.replaced_slot, e.replaced_name, e.replaced_claim,
+       CASE WHEN e.replaced_claim IS NULL THEN NULL
+            ELSE NOT EXISTS (SELECT 1 FROM teams x WHERE x.game = e.game AND x.starter_name = e.starter_name
+                             AND (x.cat1 = e.replaced_claim OR x.cat2 = e.replaced_claim)) END AS claim_lost
+FROM pin_effects e
+""",
+    extra="""
+pin_effects AS (
+  SELECT t.game, t.starter_name,
+    CASE WHEN t.pin_id IS NULL THEN 'none' WHEN t.size < 6 THEN 'append'
+         WHEN EXISTS (SELECT 1 FROM greedy g WHERE g.context = t.game AND list_contains(t.pin_cats, g.claimed))
+           THEN 'overlap'
+         ELSE 'weakest' END AS rule,
+    r.slot AS replaced_slot, r.name AS replaced_name, r.claimed AS replaced_claim
+  FROM pin_target t
+  LEFT JOIN greedy r ON r.context = t.game AND r.slot = t.target AND t.size >= 6 AND t.pin_id IS NOT NULL
+)""",
+)
+
 QUERIES: dict[str, str] = {
     name: sql
     for name, sql in {
@@ -871,6 +893,7 @@ QUERIES: dict[str, str] = {
         "matrix_axis_mismatch": MATRIX_AXIS_MISMATCH_SQL,
         "what_if_pins": WHAT_IF_PINS_SQL,
         "threat_coverage": THREAT_COVERAGE_SQL,
+        "pin_conflicts": PIN_CONFLICTS_SQL,
     }.items()
     if sql
 }

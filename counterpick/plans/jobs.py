@@ -248,6 +248,12 @@ def pin_member(spark: SparkSession, source_dir: str) -> DataFrame:
     return _pipe(spark, source_dir).teams
 
 
+def pin_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per resolved scenario, how the starter's final form entered the team and what it cost."""
+    p = _pipe(spark, source_dir)
+    return selection.pin_effects(p.resolved, p.team_arrays)
+
+
 def what_if_pins(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipe(spark, source_dir)
     return p.spelled(selection.what_if_pins(p.context_keys, p.team_arrays, p.scoped))
