@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpick.operators import catalog, cohorts, matrix, reports, requests, rosters, selection
-from counterpick.plans.pipeline import Pipeline
+from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, output_root, write_table
 
 
-def _pipe(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline.from_folder(spark, source_dir)
+def _recommender(spark: SparkSession, source_dir: str) -> Recommender:
+    return Recommender.from_folder(spark, source_dir)
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -28,19 +28,19 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def ingest_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean catalog, written as a table."""
-    clean = _pipe(spark, source_dir).clean_catalog
+    clean = _recommender(spark, source_dir).clean_catalog
     return write_table(clean, f"{output_root(spark, source_dir)}/clean_catalog")
 
 
 def ingest_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster bag (label, opponent, member), written as a table."""
-    bag = _pipe(spark, source_dir).roster_rows
+    bag = _recommender(spark, source_dir).roster_rows
     return write_table(bag, f"{output_root(spark, source_dir)}/roster")
 
 
 def ingest_type_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long numeric matrix, written as a table."""
-    long = _pipe(spark, source_dir).matrix
+    long = _recommender(spark, source_dir).matrix
     return write_table(long, f"{output_root(spark, source_dir)}/type_matrix")
 
 
@@ -57,7 +57,7 @@ def membership_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.cohort_summary(_pipe(spark, source_dir).members)
+    return cohorts.cohort_summary(_recommender(spark, source_dir).members)
 
 
 def page_fetch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,26 +88,26 @@ def drop_regional_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def catalog_category_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalog.category_stats(_pipe(spark, source_dir).clean_catalog)
+    return catalog.category_stats(_recommender(spark, source_dir).clean_catalog)
 
 
 def flag_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return catalog.flag_check(p.raw.creature_catalog, p.raw.special_flags, p.clean_catalog)
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalog.score_quartiles(_pipe(spark, source_dir).clean_catalog)
+    return catalog.score_quartiles(_recommender(spark, source_dir).clean_catalog)
 
 
 def attach_assets(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     attached = reports.attach_assets(p.clean_catalog, p.raw.sprite_files)
     return attached.select("entity_id", "name", "file_name", "status", "length")
 
 
 def sprite_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return reports.sprite_status_counts(p.clean_catalog, p.raw.sprite_files)
 
 
@@ -122,11 +122,11 @@ def matrix_axis_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def best_attackers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).attackers
+    return _recommender(spark, source_dir).attackers
 
 
 def type_effectiveness_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return matrix.effectiveness_summary(_pipe(spark, source_dir).matrix)
+    return matrix.effectiveness_summary(_recommender(spark, source_dir).matrix)
 
 
 # ---- rosters ---------------------------------------------------------------
@@ -145,122 +145,122 @@ def approx_top_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resolve_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).contexts
+    return _recommender(spark, source_dir).contexts
 
 
 def match_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.matches.select("context", "label", "n_rows"))
 
 
 def roster_by_opponent(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(rosters.roster_by_opponent(p.matched))
 
 
 def opponent_entities(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.opponent_entities)
 
 
 def type_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.histograms)
 
 
 def rank_threats(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.threats)
 
 
 def vote_counters(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.counters)
 
 
 def unknown_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.unknown)
 
 
 def unmatched_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(rosters.unmatched_opponents(p.matched, p.scoped, p.clean_catalog))
 
 
 def opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     labelled = rosters.relabelled(p.raw.trainer_rosters, p.raw.label_aliases)
     return p.spelled(rosters.opponent_strength(labelled, p.matches, p.matched, p.scoped))
 
 
 def approx_distinct_opponent_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(rosters.approx_distinct_members(p.matched))
 
 
 # ---- cohorts and starters ---------------------------------------------------
 
 def scope_to_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    scoped = _pipe(spark, source_dir).scoped
+    scoped = _recommender(spark, source_dir).scoped
     return scoped.select("cohort", "entity_id", "name", "cat1", "cat2", "score", "legendary", "mythical")
 
 
 def cohort_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.category_mix(_pipe(spark, source_dir).scoped)
+    return cohorts.category_mix(_recommender(spark, source_dir).scoped)
 
 
 def starter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).starter_options
+    return _recommender(spark, source_dir).starter_options
 
 
 def final_form(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.final_forms(_pipe(spark, source_dir).scoped)
+    return cohorts.final_forms(_recommender(spark, source_dir).scoped)
 
 
 def lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return cohorts.lookup_by_name(p.raw.team_requests, p.contexts, p.scoped)
 
 
 def resolve_starter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).resolved.drop("pin_image")
+    return _recommender(spark, source_dir).resolved.drop("pin_image")
 
 
 # ---- selection ---------------------------------------------------------------
 
 def eligible_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(selection.ranked_candidates(p.candidates))
 
 
 def select_diverse(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(p.greedy)
 
 
 def counter_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(selection.counter_coverage(p.counters, p.candidates))
 
 
 def pin_member(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).teams
+    return _recommender(spark, source_dir).teams
 
 
 def pin_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per resolved scenario, how the starter's final form entered the team and what it cost."""
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return selection.pin_effects(p.resolved, p.team_arrays)
 
 
 def what_if_pins(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return p.spelled(selection.what_if_pins(p.context_keys, p.team_arrays, p.scoped))
 
 
 def context_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
 
     def ordered(df: DataFrame, rank: str, value: str) -> DataFrame:
         values = F.transform(F.array_sort(F.collect_list(F.struct(rank, value))), lambda x: x[value])
@@ -290,13 +290,13 @@ def context_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- the whole job -----------------------------------------------------------
 
-def recommend(spark: SparkSession, source_dir: str) -> Pipeline:
+def recommend(spark: SparkSession, source_dir: str) -> Recommender:
     """Run the whole job: write clean inputs, teams, alternatives and rejects.
 
-    Returns the pipeline bound to the written tables.
+    Returns the recommender bound to the written tables.
     """
     root = f"{output_root(spark, source_dir)}/recommend"
-    p = _pipe(spark, source_dir).materialized(root).with_teams(root)
+    p = _recommender(spark, source_dir).materialized(root).with_teams(root)
     write_table(reports.ranked_alternatives(p.alternatives), f"{root}/alternatives")
     write_table(p.rejects, f"{root}/rejects")
     return p
@@ -307,71 +307,71 @@ def recommend_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommend_alternatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ranked_alternatives(_pipe(spark, source_dir).alternatives)
+    return reports.ranked_alternatives(_recommender(spark, source_dir).alternatives)
 
 
 def recommend_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).rejects
+    return _recommender(spark, source_dir).rejects
 
 
 def team_envelope(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.team_envelope(_pipe(spark, source_dir).teams)
+    return reports.team_envelope(_recommender(spark, source_dir).teams)
 
 
 def team_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.team_category_mix(_pipe(spark, source_dir).teams)
+    return reports.team_category_mix(_recommender(spark, source_dir).teams)
 
 
 def team_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipe(spark, source_dir).team_names
+    return _recommender(spark, source_dir).team_names
 
 
 def entity_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return reports.entity_cards(p.teams_full.drop("cohort"), p.raw.sprite_files)
 
 
 def threat_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How hard each recommended team's categories hit every threat of its context."""
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return reports.threat_coverage(p.teams, p.threats, p.matrix)
 
 
 def alternatives_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return reports.alternatives_summary(p.teams, p.alternatives)
 
 
 # ---- requests ----------------------------------------------------------------
 
 def dedupe_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    deduped = _pipe(spark, source_dir).deduped
+    deduped = _recommender(spark, source_dir).deduped
     return write_table(deduped, f"{output_root(spark, source_dir)}/requests_deduped")
 
 
 def serve_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_table(_pipe(spark, source_dir).answers, f"{output_root(spark, source_dir)}/answers")
+    return write_table(_recommender(spark, source_dir).answers, f"{output_root(spark, source_dir)}/answers")
 
 
 def request_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.outcome_counts(_pipe(spark, source_dir).answers)
+    return requests.outcome_counts(_recommender(spark, source_dir).answers)
 
 
 def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.session_summary(_pipe(spark, source_dir).answers)
+    return requests.session_summary(_recommender(spark, source_dir).answers)
 
 
 def popular_starters(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipe(spark, source_dir)
+    p = _recommender(spark, source_dir)
     return requests.popular_starters(p.deduped, p.resolved)
 
 
 def daily_request_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.daily_volume(_pipe(spark, source_dir).deduped)
+    return requests.daily_volume(_recommender(spark, source_dir).deduped)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.late_arrivals(_pipe(spark, source_dir).deduped)
+    return requests.late_arrivals(_recommender(spark, source_dir).deduped)
 
 
 def approx_distinct_sessions(spark: SparkSession, source_dir: str) -> DataFrame:

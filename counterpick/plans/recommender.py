@@ -1,10 +1,10 @@
-"""The recommendation pipeline as lazily built DataFrames.
+"""The recommendation job as lazily built DataFrames.
 
-`Pipeline` binds the raw inputs once and exposes every stage as a
+`Recommender` binds the raw inputs once and exposes every stage as a
 DataFrame built on the stages before it. Nothing runs until a stage is
 used; Catalyst then plans the whole chain, pruning columns into the scans.
 
-`Pipeline.materialized()` returns a copy whose clean catalog, roster counts,
+`Recommender.materialized()` returns a copy whose clean catalog, roster counts,
 matrix and membership are written as tables and read back, the way the
 whole job runs: later stages start from stored Parquet, and the plans that
 read them are short.
@@ -34,22 +34,22 @@ from counterpick.sources.tables import RawTables, kept, write_table
 
 
 @dataclass(eq=False)
-class Pipeline:
+class Recommender:
     raw: RawTables
     stored: dict[str, DataFrame] = field(default_factory=dict)
     requests: DataFrame | None = None  # a batch of requests to answer instead of the whole log
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str) -> "Pipeline":
+    def from_folder(cls, spark: SparkSession, source_dir: str) -> "Recommender":
         return cls(RawTables(spark, source_dir))
 
     @property
     def request_log(self) -> DataFrame:
         return self.requests if self.requests is not None else self.raw.team_requests
 
-    def for_requests(self, batch: DataFrame) -> "Pipeline":
-        """The same pipeline answering only `batch` (its contexts and scenarios)."""
-        return Pipeline(self.raw, dict(self.stored), batch)
+    def for_requests(self, batch: DataFrame) -> "Recommender":
+        """The same recommender answering only `batch` (its contexts and scenarios)."""
+        return Recommender(self.raw, dict(self.stored), batch)
 
     # ---- cleaning -------------------------------------------------------
     @cached_property
@@ -220,18 +220,18 @@ class Pipeline:
         return requests.answers(self.deduped, self.scenario_states)
 
     # ---- materialization ------------------------------------------------
-    def materialized(self, root: str) -> "Pipeline":
-        """Write the clean inputs under `root` and return a pipeline that reads them back."""
+    def materialized(self, root: str) -> "Recommender":
+        """Write the clean inputs under `root` and return a recommender that reads them back."""
         stored = {
             "clean_catalog": write_table(self.clean_catalog, f"{root}/clean_catalog"),
             "roster_counts": write_table(self.roster_counts, f"{root}/roster_counts"),
             "matrix": write_table(self.matrix, f"{root}/type_matrix"),
             "membership": write_table(self.membership, f"{root}/membership"),
         }
-        return Pipeline(self.raw, stored, self.requests)
+        return Recommender(self.raw, stored, self.requests)
 
-    def with_teams(self, root: str) -> "Pipeline":
-        """Write the final teams under `root`; the returned pipeline reads them back."""
+    def with_teams(self, root: str) -> "Recommender":
+        """Write the final teams under `root`; the returned recommender reads them back."""
         stored = dict(self.stored)
         stored["teams"] = write_table(self.teams_full, f"{root}/teams")
-        return Pipeline(self.raw, stored, self.requests)
+        return Recommender(self.raw, stored, self.requests)

@@ -3,7 +3,7 @@
 New request files in a landing folder are read as a stream. Each
 micro-batch folds retried copies within the batch, drops request ids the
 answers table already holds (copies that arrived in an earlier batch, or a
-batch replayed after a failure), answers the rest with the batch pipeline
+batch replayed after a failure), answers the rest with the batch recommender
 over the clean tables, and appends the answers. The append commits
 atomically, and the anti-join makes a replayed batch a no-op, so stops,
 restarts and lost executors neither lose nor repeat an answer.
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from counterpick.operators import requests
-from counterpick.plans.pipeline import Pipeline
+from counterpick.plans.recommender import Recommender
 from counterpick.sources import schemas
 from counterpick.sources.tables import RawTables, table_exists
 
@@ -33,14 +33,14 @@ def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def answer_batch(pipeline: Pipeline, batch: DataFrame, output_path: str) -> None:
+def answer_batch(recommender: Recommender, batch: DataFrame, output_path: str) -> None:
     """Answer the requests of one batch that the answers table does not hold yet."""
     spark = batch.sparkSession
     fresh = requests.dedupe(batch).drop("copies")
     if table_exists(spark, output_path):
         done = spark.read.schema(_answer_schema(spark)).parquet(output_path).select("request_id")
         fresh = fresh.join(done, "request_id", "left_anti")
-    p = pipeline.for_requests(fresh)
+    p = recommender.for_requests(fresh)
     p.answers.write.mode("append").parquet(output_path)
 
 
@@ -62,10 +62,10 @@ def start_serving(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the serving stream; `tables_root` receives the clean tables it answers from."""
-    pipeline = Pipeline(RawTables(spark, source_dir)).materialized(tables_root)
+    recommender = Recommender(RawTables(spark, source_dir)).materialized(tables_root)
     writer = (
         request_stream(spark, landing_dir)
-        .writeStream.foreachBatch(lambda batch, _id: answer_batch(pipeline, batch, output_path))
+        .writeStream.foreachBatch(lambda batch, _id: answer_batch(recommender, batch, output_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

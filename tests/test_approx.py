@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from counterpick.plans import jobs
-from counterpick.plans.pipeline import Pipeline
+from counterpick.plans.recommender import Recommender
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def folder(data_dir):
 
 def test_distinct_sessions_within_five_percent(spark, folder):
     est = jobs.approx_distinct_sessions(spark, folder).withColumnRenamed("game", "g")
-    exact = Pipeline.from_folder(spark, folder).raw.team_requests.groupBy(F.col("game").alias("g2")).agg(
+    exact = Recommender.from_folder(spark, folder).raw.team_requests.groupBy(F.col("game").alias("g2")).agg(
         F.count_distinct("session_id").alias("exact")
     )
     joined = est.join(exact, est.g.eqNullSafe(exact.g2), "full_outer")
@@ -28,7 +28,7 @@ def test_distinct_sessions_within_five_percent(spark, folder):
 
 
 def test_distinct_opponent_names_within_five_percent(spark, folder):
-    p = Pipeline.from_folder(spark, folder)
+    p = Recommender.from_folder(spark, folder)
     est = jobs.approx_distinct_opponent_names(spark, folder)
     exact = p.spelled(p.matched.groupBy("context").agg(F.count_distinct("member").alias("exact")))
     joined = est.join(exact, "context", "full_outer")
@@ -38,7 +38,7 @@ def test_distinct_opponent_names_within_five_percent(spark, folder):
 
 def test_score_quartiles_meet_rank_bounds(spark, folder):
     q = jobs.approx_score_quantiles(spark, folder)
-    clean = Pipeline.from_folder(spark, folder).clean_catalog.filter(F.col("score").isNotNull())
+    clean = Recommender.from_folder(spark, folder).clean_catalog.filter(F.col("score").isNotNull())
     for col, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
         ranks = clean.join(q.select("cat1", "n", F.col(col).alias("v")), "cat1").groupBy("cat1", "n", "v").agg(
             F.count(F.when(F.col("score") < F.col("v"), True)).alias("below"),
@@ -53,7 +53,7 @@ def test_score_quartiles_meet_rank_bounds(spark, folder):
 
 def test_top_members_counts_and_coverage(spark, folder):
     top = jobs.approx_top_members(spark, folder)
-    raw = Pipeline.from_folder(spark, folder).raw.trainer_rosters.filter(F.col("member").isNotNull())
+    raw = Recommender.from_folder(spark, folder).raw.trainer_rosters.filter(F.col("member").isNotNull())
     exact = raw.groupBy("game", "member").agg(F.count(F.lit(1)).alias("c"))
     totals = raw.groupBy("game").agg(F.count(F.lit(1)).alias("N"))
     listed = top.join(exact, ["game", "member"]).join(totals, "game")

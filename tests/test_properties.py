@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from counterpick.operators import reports
 from counterpick.plans import jobs
-from counterpick.plans.pipeline import Pipeline
+from counterpick.plans.recommender import Recommender
 
 
 @pytest.fixture(scope="module")
@@ -18,12 +18,12 @@ def folder(data_dir):
 
 
 @pytest.fixture(scope="module")
-def pipeline(spark, folder):
-    return Pipeline.from_folder(spark, folder)
+def recommender(spark, folder):
+    return Recommender.from_folder(spark, folder)
 
 
-def test_team_laws(pipeline):
-    teams = pipeline.teams
+def test_team_laws(recommender):
+    teams = recommender.teams
     sizes = teams.groupBy("game", "starter_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("claimed").alias("claims"),
@@ -31,31 +31,31 @@ def test_team_laws(pipeline):
         F.count_distinct("slot").alias("slots"),
     )
     assert sizes.filter("n > 6 OR claims != distinct_claims OR slots != n").count() == 0
-    pins = pipeline.resolved.filter(F.col("pin_id").isNotNull()).select("game", "starter_name", "pin_id", "pin_name")
+    pins = recommender.resolved.filter(F.col("pin_id").isNotNull()).select("game", "starter_name", "pin_id", "pin_name")
     placed = teams.filter("is_pin").select("game", "starter_name", F.col("entity_id").alias("pin_id"),
                                            F.col("name").alias("pin_name"))
     assert pins.exceptAll(placed).count() == 0
 
 
-def test_alternatives_are_not_members(pipeline):
-    alts = pipeline.alternatives.select("game", "starter_name", "name")
-    members = pipeline.teams.select("game", "starter_name", "name")
+def test_alternatives_are_not_members(recommender):
+    alts = recommender.alternatives.select("game", "starter_name", "name")
+    members = recommender.teams.select("game", "starter_name", "name")
     assert alts.join(members, ["game", "starter_name", "name"]).count() == 0
 
 
-def test_answers_do_not_depend_on_batching_or_order(spark, pipeline):
-    log = pipeline.raw.team_requests
-    whole = pipeline.answers
+def test_answers_do_not_depend_on_batching_or_order(spark, recommender):
+    log = recommender.raw.team_requests
+    whole = recommender.answers
     # Split by request, so that retried copies of one request stay in one batch.
     ids = log.select("request_id").distinct().randomSplit([0.5, 0.5], seed=11)
     halves = [log.join(i, "request_id", "left_semi").orderBy(F.rand(7)) for i in ids]
-    parts = [pipeline.for_requests(h).answers for h in halves]
+    parts = [recommender.for_requests(h).answers for h in halves]
     batched = parts[0].unionByName(parts[1])
     assert whole.exceptAll(batched).count() == 0 and batched.exceptAll(whole).count() == 0
 
 
-def test_ranked_alternatives_are_dense(pipeline):
-    ranked = reports.ranked_alternatives(pipeline.alternatives)
+def test_ranked_alternatives_are_dense(recommender):
+    ranked = reports.ranked_alternatives(recommender.alternatives)
     per = ranked.groupBy("game", "starter_name").agg(
         F.count(F.lit(1)).alias("n"), F.max("alt_rank").alias("top"), F.count_distinct("alt_rank").alias("d")
     )
