@@ -96,10 +96,15 @@ def with_flags(rows: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def clean_catalog(raw: DataFrame, flags: DataFrame) -> DataFrame:
-    """The clean catalog: one row per distinct raw row that survives both passes."""
+def clean_catalog(raw: DataFrame, flags: DataFrame, keep: bool = True) -> DataFrame:
+    """The clean catalog: one row per distinct raw row that survives both passes.
+
+    With `keep` the result is written as a stage table; callers that write
+    it as a named table themselves pass False so it is written once.
+    """
     _, survivors = variant_passes(distinct_raw(raw))
-    return kept(with_flags(projected(survivors), flags).select(*CLEAN_COLUMNS))
+    clean = with_flags(projected(survivors), flags).select(*CLEAN_COLUMNS)
+    return kept(clean) if keep else clean
 
 
 def cleaning_counts(raw: DataFrame, flags: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def ingest_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean catalog, written as a table."""
-    clean = _recommender(spark, source_dir).clean_catalog
+    raw = _raw(spark, source_dir)
+    clean = catalog.clean_catalog(raw.creature_catalog, raw.special_flags, keep=False)
     return write_table(clean, f"{output_root(spark, source_dir)}/clean_catalog")
 
 

@@ -222,9 +222,16 @@ class Recommender:
     # ---- materialization ------------------------------------------------
     def materialized(self, root: str) -> "Recommender":
         """Write the clean inputs under `root` and return a recommender that reads them back."""
+        # Stages not computed yet are written once, straight to their named tables.
+        clean = self.__dict__.get("clean_catalog")
+        if clean is None:
+            clean = catalog.clean_catalog(self.raw.creature_catalog, self.raw.special_flags, keep=False)
+        counts = self.__dict__.get("roster_counts")
+        if counts is None:
+            counts = rosters.roster_counts(self.roster_rows)
         stored = {
-            "clean_catalog": write_table(self.clean_catalog, f"{root}/clean_catalog"),
-            "roster_counts": write_table(self.roster_counts, f"{root}/roster_counts"),
+            "clean_catalog": write_table(clean, f"{root}/clean_catalog"),
+            "roster_counts": write_table(counts, f"{root}/roster_counts"),
             "matrix": write_table(self.matrix, f"{root}/type_matrix"),
             "membership": write_table(self.membership, f"{root}/membership"),
         }
