@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.llm import lines, mixing, quality
-from counterpick.llm.text import stored, words
+from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, rollups
+from counterpick.llm.text import shared_folder, stored, words
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +41,64 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = lines.deduplicated(docs.select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text decoded from them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    coded = bpe.encoded(docs, tokenizer_path(), ["doc_id"])
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after toxic documents were withdrawn again.
+
+    All documents are counted and committed as one batch; those labelled toxic leave in a second batch, which only
+    subtracts their counts.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1").select("doc_id")
+    counts = stored(rollups.token_counts(docs, tokenizer_path(), "word_bpe_49k"), "token-counts")
+    path = shared_folder(spark, "token-totals")
+    rollups.commit(spark, path, "all documents", rollups.inserted(counts))
+    rollups.commit(spark, path, "toxic documents", rollups.deleted(counts.join(toxic, "doc_id", "left_semi")))
+    return rollups.totals(spark, path)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return html.extracted(pages.select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _chat_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            text = row["formatted"]
+            turns = chat.parsed(text)
+            said = chat.loss_text(text, row["loss_starts"], row["loss_ends"])
+            whole = "".join(f"{role}\n{body}\n" for role, body in turns)
+            rows.append((row["conv_id"], len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(said),
+                         hashlib.sha256(said.encode()).hexdigest(), len(text)))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=names)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns and the text that the loss covers."""
+    messages = conversations.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts"))
+    return chat.formatted(messages).mapInArrow(
+        _chat_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-copies of every document, and whether it is the one that stays."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return neardup.classes(docs).withColumn("kept", F.col("doc_id") == F.col("class_id"))
