@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, rollups
+from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, rollups, scoring, vectors
 from counterpick.llm.text import shared_folder, stored, words
 
 
@@ -102,3 +102,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-copies of every document, and whether it is the one that stays."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return neardup.classes(docs).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and class of every embedding among those with its label."""
+    found = vectors.near_equal(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model of six sevenths of them; the seventh is held out by a checksum of its id."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return scoring.scored(docs, training).withColumn("held_out", ~F.col("training")).drop("training")
