@@ -253,3 +253,10 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     real = F.when(F.col("doc") != _LAST_ID, F.col("doc"))
     return found.select("doc", "digest").join(named, "digest").select(
         real.alias("doc_id"), F.when(F.col("class_id") != _LAST_ID, F.col("class_id")).alias("class_id"))
+
+
+def one_per_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The documents that name their class; rows that repeat an id stay or go together."""
+    first = classes(docs, doc_id, text, similarity).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(first, F.col("row")[doc_id].eqNullSafe(F.col("first")), "left_semi").select("row.*")

@@ -3,7 +3,7 @@
 A text is a sequence of tokens: its words in lower case and one end. Frequent tokens have a binary code of their own
 (short for common ones); other words are an escape code and their letters, each with a binary code. Every bit is
 predicted from counts in three hashed contexts: for tokens nothing, the last token and the last two; for letters the
-last two, the last four and the word so far. A gate, which knows how much each context has seen, picks the weights by
+last three, the last five and the word so far. A gate, which knows how much each context has seen, picks the weights by
 which the three predictions are added in the logistic domain, and a last table corrects the mix by how often such
 mixes were right. Weights and table start from a pass over a bounded sample, and go on learning through long texts,
 always from what lies before the tokens that they predict. So a text's score is a real probability of the whole text.
@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from counterpick.llm.text import stored
 
 FREQUENT = 1 << 16
-CONTEXTS, SLOT_BITS = 3, 20
+#: Rarer words than this are spelled, which also teaches how unknown words are built.
+MIN_COUNT = 4
+CONTEXTS, SLOT_BITS = 3, 22
 #: Training documents from which the weights start; they do not need more, whatever the size of the corpus.
 SAMPLE = 400
 #: Tokens after which weights go on learning within a text, and tokens that a task looks at together.
@@ -122,8 +124,8 @@ class Codes:
                 out[place < k] = 0
                 return out
 
-            near = ago(1) | ago(2) << np.uint64(9)
-            wide = near | ago(3) << np.uint64(18) | ago(4) << np.uint64(27)
+            near = ago(1) | ago(2) << np.uint64(9) | ago(3) << np.uint64(18)
+            wide = near | ago(4) << np.uint64(27) | ago(5) << np.uint64(36)
             terms = np.cumsum(_mixed(value * _ODD + place.astype(np.uint64)))
             so_far = np.r_[np.uint64(0), terms[:-1]]
             so_far -= np.repeat(so_far[starts], lengths)
@@ -145,7 +147,8 @@ class Codes:
 def _inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A context's prediction in the logistic domain, and how much it has seen, from 0 to 3."""
     seen = zeros + ones
-    return np.log((ones + 0.3) / (zeros + 0.3)).astype(np.float32), (
+    half = np.float32(0.3)
+    return np.log((ones.astype(np.float32) + half) / (zeros.astype(np.float32) + half)), (
         (seen > 0).astype(np.uint8) + (seen > 4) + (seen > 40)).astype(np.uint8)
 
 
@@ -188,7 +191,7 @@ class Model:
 
     def __init__(self, codes: Codes, tables: np.ndarray):
         self.codes = codes
-        self.x, self.level = _inputs(tables[:, 0], tables[:, 1])
+        self.x, self.level = zip(*[_inputs(*table) for table in tables], strict=True)
         self.mixer = Mixer()
 
     def fit(self, tables: np.ndarray, texts: list[str]) -> None:
@@ -332,12 +335,12 @@ def scored(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str
     spark = docs.sparkSession
     counts = stored(learnt.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(row.word), row.n) for row in counts.filter("length(word) > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    top = [(bytes(row.word), row.n) for row in counts.filter((F.length("word") > 0) & (F.col("n") >= MIN_COUNT)).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     end = counts.filter("length(word) = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = [(b"", end), *top]
     codes = Codes(frequent, n_all - sum(n for _, n in frequent))
 
-    tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.int64)
+    tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.float32)
     of_codes = spark.sparkContext.broadcast(Shipped({"codes": codes}))
     parts = learnt.mapInArrow(_context_counts(of_codes), "part int, counts binary").repartition(PARTS, "part")
     for row in parts.mapInArrow(_added, "part int, counts binary").collect():  # tables of fixed size
