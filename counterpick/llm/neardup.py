@@ -81,30 +81,39 @@ def run_hashes(words: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _sketch(runs: np.ndarray, seeds: np.ndarray, ordered: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each seed, a hash of the runs with the smallest hashes in text order, and the smallest hash's last byte."""
+def _sketch(runs: np.ndarray, seeds: np.ndarray, ordered: int) -> np.ndarray:
+    """For each seed, a hash of the runs with the smallest hashes in text order."""
     ordered = min(ordered, runs.size)
     hashes = _mixed(runs[None, :] * _ODD + seeds[:, None])
     places = np.sort(np.argpartition(hashes, ordered - 1, axis=1)[:, :ordered], axis=1)
     value = seeds.copy()
     for i in range(ordered):
         value = _mixed(value * _ODD + runs[places[:, i]])
-    return value, (hashes.min(axis=1) & np.uint64(255)).astype(np.uint8)
+    return value
+
+
+def _low(runs: np.ndarray) -> bytes:
+    """One byte for each of 256 parts of the hash range: of the smallest hash there, and 0 where there is none."""
+    ordered = np.sort(_mixed(runs * _ODD))
+    part = (ordered >> np.uint64(56)).astype(np.int64)
+    first = np.r_[True, part[1:] != part[:-1]]
+    low = np.zeros(256, dtype=np.uint8)
+    low[part[first]] = (ordered[first] % np.uint64(255)).astype(np.uint8) + 1
+    return low.tobytes()
 
 
 _SEEDS = _mixed(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * _ODD)
 
 
 def sketches(runs: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """A document's sketches, and one byte per seed by which similarity can be estimated."""
+    """A document's sketches, and 256 bytes by which similarity can be estimated."""
     if not runs.size:
         return np.empty(0, dtype=np.int64), b""
     step = max(1, 2_000_000 // runs.size)
-    parts = [_sketch(runs, _SEEDS[i : min(i + step, SKETCHES)], ORDERED) for i in range(0, SKETCHES, step)]
-    values = [value for value, _ in parts]
+    values = [_sketch(runs, _SEEDS[i : min(i + step, SKETCHES)], ORDERED) for i in range(0, SKETCHES, step)]
     if runs.size < SHORT:
-        values.append(_sketch(runs, _SEEDS[SKETCHES:], SHORT_ORDERED)[0])
-    return np.concatenate(values).view(np.int64), b"".join(low.tobytes() for _, low in parts)
+        values.append(_sketch(runs, _SEEDS[SKETCHES:], SHORT_ORDERED))
+    return np.concatenate(values).view(np.int64), _low(runs)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +191,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 def _apart(similarity: float):
     """Pairs of a bucket's blocks that are in different classes and whose estimated similarity may be enough."""
-    margin = 4.5 * (similarity * (1 - similarity) / SKETCHES) ** 0.5
+    deviation = 4.5 * (similarity * (1 - similarity)) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +206,10 @@ def _apart(similarity: float):
                     # Blocks are compared with others once, and with themselves where both are the same block.
                     fits = (part[i + 1 :] != part[i]) & ((block[i + 1 :] != block[i]) | (row["one"] == row["other"]))
                     near = np.flatnonzero(fits) + i + 1
-                    near = near[(low[near] == low[i]).mean(axis=1) >= similarity - margin]
+                    used = (low[near] != 0) | (low[i] != 0)
+                    n = used.sum(axis=1)
+                    equal = ((low[near] == low[i]) & used).sum(axis=1)
+                    near = near[equal >= n * similarity - deviation * np.sqrt(n)]
                     found.append(np.stack([np.minimum(doc[near], doc[i]), np.maximum(doc[near], doc[i])]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
