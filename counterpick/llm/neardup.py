@@ -14,7 +14,6 @@ different classes are then compared with each other.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,8 @@ SIMILARITY = 0.8
 ORDERED, SKETCHES = 8, 40
 #: Texts of fewer runs than SHORT get more sketches of fewer runs.
 SHORT, SHORT_ORDERED, SHORT_SKETCHES = 32, 2, 12
+#: Standard deviations by which an estimate may fall short: it leaves out 1 in 1,400 pairs of similarity 0.8.
+DEVIATIONS = 3.2
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 64
 _LAST_ID = (1 << 63) - 1
@@ -137,7 +138,7 @@ def aligned_share(a: list[int], b: list[int], similarity: float) -> float:
     """
     total = len(a) + len(b)
     least = similarity * total / (1 + similarity)
-    common = sum((Counter(a) & Counter(b)).values())
+    common = len(set(a).intersection(b))  # labelled runs are distinct within a document
     if not total or common < least - 1e-9:
         return 0.0
     head = 0
@@ -168,14 +169,20 @@ def _aligned(similarity: float):
             words = split_words(text)
             return run_hashes(word_hashes(" ".join(words))).tolist() if len(words) >= RUN else []
 
-        last, last_runs = None, []
+        known: dict[int, list[int]] = {}
+
+        def runs_of(doc: int, text: str) -> list[int]:
+            if doc not in known:
+                if len(known) == 2000:
+                    known.clear()
+                known[doc] = runs(text)
+            return known[doc]
+
         for batch in batches:
             kept = []
-            ids = batch.column(0).to_pylist()
-            for i, (a, text, other) in enumerate(zip(ids, batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
-                if a != last:
-                    last, last_runs = a, runs(text)
-                if aligned_share(last_runs, runs(other), similarity):
+            rows = zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True)
+            for i, (a, b, text, other) in enumerate(rows):
+                if aligned_share(runs_of(a, text), runs_of(b, other), similarity):
                     kept.append(i)
             yield pa.RecordBatch.from_arrays([batch.column(i).take(pa.array(kept, pa.int64())) for i in (0, 1)], names=["a", "b"])
 
@@ -191,7 +198,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 def _apart(similarity: float):
     """Pairs of a bucket's blocks that are in different classes and whose estimated similarity may be enough."""
-    deviation = 4.5 * (similarity * (1 - similarity)) ** 0.5
+    deviation = DEVIATIONS * (similarity * (1 - similarity)) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
