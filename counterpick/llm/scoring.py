@@ -263,7 +263,7 @@ def _context_counts(kept):
         def count(stretches: list[tuple[list[bytes], list[int]]]) -> None:
             slots, bit, _, _ = codes.bits(stretches)
             for k in range(CONTEXTS):
-                np.add.at(tables[k], slots[k] + (bit.astype(np.int64) << SLOT_BITS), 1)
+                np.add.at(tables[k], slots[k] + (bit.astype(np.int64) << SLOT_BITS), np.int32(1))
 
         held, size = [], 0
         for batch in batches:
