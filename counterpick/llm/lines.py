@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from counterpick.llm.text import SPACES, checkpointed, lower_ascii
 
@@ -89,7 +90,7 @@ def _later_copies(first_of: dict[tuple[int, int], int]):
     return stream
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     """A compressed bit per line up to the last dropped one, set for lines that stay."""
 
@@ -101,7 +102,7 @@ def _bitmap(dropped: pd.Series) -> pd.Series:
     return dropped.map(pack)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _keep_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     def keep(whole: str | None, packed: bytes | None) -> str | None:
         if packed is None:
