@@ -46,10 +46,15 @@ def id_from_url(url: Column) -> Column:
     return F.when(segment.rlike(_DIGITS), segment.try_cast("bigint"))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def member_pieces(member: Column) -> Column:
     """Split a roster member text on ', ', drop empty pieces, trim the rest."""
     pieces = F.filter(F.split(member, ", ", -1), lambda p: p != F.lit(""))
-    return F.transform(pieces, lambda p: F.trim(p))
+    return F.transform(pieces, trimmed)
 
 
 def display_name(name: Column) -> Column:

@@ -169,7 +169,7 @@ def reserved_ids(leading: DataFrame) -> DataFrame:
 
 def final_forms(scoped: DataFrame) -> DataFrame:
     """Each scoped (cohort, entity_id, name) with the row two ids higher in its cohort."""
-    sources = scoped.select("cohort", "entity_id", "name").distinct()
+    sources = scoped.select("cohort", "entity_id", "name")
     targets = scoped.groupBy(F.col("cohort").alias("_cohort"), F.col("entity_id").alias("final_id")).agg(
         F.min("name").alias("final_name")
     )

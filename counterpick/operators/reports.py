@@ -126,13 +126,16 @@ def attach_assets(rows: DataFrame, sprites: DataFrame) -> DataFrame:
     matches = (F.col("_leaf") == F.col("_file_leaf")) & F.col("path").endswith(
         F.concat(F.lit("/"), F.col("file_name"))
     )
-    joined = with_name.join(files, matches, "left").drop("_file_leaf")
-    status = (
-        F.when(F.col("path").isNull() | (F.col("length") == 0), F.lit("missing"))
-        .when(F.col("png"), F.lit("ok"))
-        .otherwise(F.lit("unreadable"))
+    status = F.when(F.col("length") == 0, F.lit("missing")).when(F.col("png"), F.lit("ok")).otherwise(F.lit("unreadable"))
+    # Several folders may hold a file of one name: a readable one counts, then one with content.
+    best = F.struct(F.col("status") == "ok", F.col("length") > 0, "path")
+    found = (
+        with_name.select("file_name", "_leaf").distinct().join(files, matches).withColumn("status", status)
+        .groupBy(F.col("file_name").alias("_name")).agg(F.max_by(F.struct("length", "status"), best).alias("_file"))
     )
-    return joined.withColumn("status", status).drop("_leaf", "path", "png")
+    joined = with_name.join(found, F.col("file_name") == F.col("_name"), "left")
+    return joined.withColumns({"length": F.col("_file.length"), "status": F.coalesce("_file.status", F.lit("missing"))}).drop(
+        "_leaf", "_name", "_file")
 
 
 def sprite_status_counts(clean: DataFrame, sprites: DataFrame) -> DataFrame:

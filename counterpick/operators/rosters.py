@@ -33,7 +33,7 @@ def roster(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("gym_leader").alias("opponent"),
         F.explode(F.split(F.col("member"), ", ", -1)).alias("piece"),
     )
-    return pieces.filter(F.col("piece") != "").select("label", "opponent", F.trim("piece").alias("member"))
+    return pieces.filter(F.col("piece") != "").select("label", "opponent", fx.trimmed(F.col("piece")).alias("member"))
 
 
 def roster_counts(roster_rows: DataFrame) -> DataFrame:

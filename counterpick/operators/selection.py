@@ -13,7 +13,7 @@ context, gives the same team as walking every candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterpick.operators.ranking import rank_within, top_rows
@@ -83,7 +83,10 @@ _MEMBER_TYPE = (
 def team_arrays(cands: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
     """(context, team) where team is the greedy pick as an array in slot order."""
     top = top_rows(_carriers(cands), ["context", "category"], candidate_order(), team_size, "_k")
-    pool = top.select(
+    # Equal candidates are numbered, so that only the category copies of one candidate become one again.
+    columns = ["entity_id", "name", "cat1", "cat2", "score", "image"]
+    alike = Window.partitionBy("context", "category", *columns).orderBy("context")
+    pool = top.withColumn("copy", F.row_number().over(alike)).select(
         "context",
         "counters",
         F.struct(
@@ -94,6 +97,7 @@ def team_arrays(cands: DataFrame, team_size: int = TEAM_SIZE) -> DataFrame:
             "cat2",
             "score",
             "image",
+            "copy",
         ).alias("c"),
     ).distinct()
     grouped = pool.groupBy("context").agg(

@@ -485,10 +485,10 @@ STARTER_OPTIONS_SQL = _with(SCOPED, "SELECT cohort, option, entity_id, name, cat
 FINAL_FORM_SQL = _with(
     SCOPED,
     """
-SELECT s.cohort, s.entity_id, s.name, t.entity_id AS final_id, min(t.name) AS final_name
-FROM (SELECT DISTINCT cohort, entity_id, name FROM scoped) s
-JOIN scoped t ON t.cohort = s.cohort AND t.entity_id = s.entity_id + 2
-GROUP BY s.cohort, s.entity_id, s.name, t.entity_id
+SELECT s.cohort, s.entity_id, s.name, t.final_id, t.final_name
+FROM scoped s
+JOIN (SELECT cohort, entity_id AS final_id, min(name) AS final_name FROM scoped GROUP BY cohort, entity_id) t
+  ON t.cohort = s.cohort AND t.final_id = s.entity_id + 2
 """,
 )
 

@@ -68,6 +68,19 @@ def test_member_pieces(spark):
     assert got == [["a", "b"], ["a"], ["a"], ["a", "", "b"], ["x"]]
 
 
+def test_member_pieces_lose_white_space_of_any_kind(spark):
+    row = spark.createDataFrame([("\tAb\u00a0, C d\n",)], "m string").select(fx.member_pieces(F.col("m")).alias("p")).first()
+    assert row.p == ["Ab", "C d"]
+
+
+def test_an_image_in_two_folders_is_one_row(spark):
+    rows = spark.createDataFrame([("x", "images/x.png")], "name string, image string")
+    png = bytes([137, 80, 78, 71, 13, 10, 26, 10])
+    files = spark.createDataFrame([("file:/a/x.png", 8, bytearray(png)), ("file:/b/x.png", 3, bytearray(b"abc"))],
+                                  "path string, length long, content binary")
+    assert [(r.status, r.length) for r in reports.attach_assets(rows, files).collect()] == [("ok", 8)]
+
+
 def test_display_name_and_label(spark):
     df = spark.createDataFrame([("mega foo", "A", "B"), ("X", "A", ""), ("q", "A", None)], "n string, c1 string, c2 string")
     got = [tuple(r) for r in df.select(fx.display_name(F.col("n")), fx.category_label(F.col("c1"), F.col("c2"))).collect()]
@@ -127,6 +140,12 @@ def test_greedy_pick_is_greedy(spark):
     assert [(m.name, m.claimed) for m in team] == [("p", "A"), ("r", "B")]
 
 
+def test_equal_candidates_claim_one_category_each(spark):
+    cands = _cands(spark, [(1, "p", "A", "B", 600), (1, "p", "A", "B", 600)], ["A", "B"])
+    team = selection.team_rows(selection.team_arrays(cands)).orderBy("slot").collect()
+    assert [(m.name, m.claimed) for m in team] == [("p", "A"), ("p", "B")]
+
+
 def test_greedy_pick_uses_second_category(spark):
     cands = _cands(spark, [(1, "p", "A", "B", 600), (2, "q", "A", "B", 590), (3, "r", "A", "A", 580)], ["A", "B"])
     team = selection.team_rows(selection.team_arrays(cands)).orderBy("slot").collect()
