@@ -178,10 +178,9 @@ def formatted(messages: DataFrame) -> DataFrame:
     empty ones. Columns: conv_id, n_turns, formatted, loss_starts and loss_ends (code point offsets of what an assistant
     says), attachments (kind, ref, n_tokens).
     """
-    tie = F.to_json(F.struct("parts"))
-    columns = messages.select(F.col("conv_id").cast("long"), "turn", "role", "parts", tie.alias("tie"))
-    order = ["conv_id", "turn", "role", "tie"]
-    ranges = columns.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = messages.select(F.col("conv_id").cast("long"), "turn", "role", "parts")
+    order = ["conv_id", "turn", "role"]
+    ranges = columns.repartitionByRange(*order).sortWithinPartitions(*order, "parts")
     pieces = ranges.select("conv_id", "role", "parts").mapInArrow(_pieces, _COLUMNS)
     fields = ["piece", "n_turns", "formatted", "loss_starts", "loss_ends", "attachments"]
     # A conversation has one piece in each range that it reaches, and ranges are numbered in order.
