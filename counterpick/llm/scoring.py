@@ -140,7 +140,11 @@ class Codes:
         slots = np.empty((CONTEXTS, of.size), dtype=np.int64)
         for k, context in enumerate(contexts):
             salted = _mixed(context + np.where(letter, _SALTS[k], _SALTS[k + 3]))
-            slots[k] = (_mixed(salted[of] + node) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+            mixed = salted.take(of)
+            mixed += node
+            mixed ^= mixed >> np.uint64(32)
+            mixed *= np.uint64(0xD6E8FEB86659FD93)
+            slots[k] = mixed >> np.uint64(64 - SLOT_BITS)  # the highest bits are the best mixed ones
         return slots, self.bit[at], letter[of], owner[of]
 
 
@@ -168,14 +172,16 @@ class Mixer:
 
     def predict(self, x: np.ndarray, levels: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, ...]:
         """The chance that each bit is set, the mix before its correction, the gates and the correction's buckets."""
-        gate = letter * 16 + levels[2] * 4 + levels[1]
-        total = sum(self.weights[gate, k] * x[k] for k in range(CONTEXTS))
-        total = np.clip(total, -11.9, 11.9)
+        gate = letter * np.uint8(16) + levels[2] * np.uint8(4) + levels[1]
+        weights = self.weights.astype(np.float32)
+        total = weights[:, 0].take(gate) * x[0]
+        for k in range(1, CONTEXTS):
+            total += weights[:, k].take(gate) * x[k]
+        np.clip(total, np.float32(-11.9), np.float32(11.9), out=total)
         mix = 1 / (1 + np.exp(-total))
-        bucket = (total * 2 + BUCKETS / 2).astype(np.int64)
-        kind = letter.astype(np.int64)
-        corrected = (self.seen[1] / self.seen[0])[kind, bucket]
-        return 0.75 * mix + 0.25 * np.clip(corrected, 1e-5, 1 - 1e-5), mix, gate, kind * BUCKETS + bucket
+        bucket = (total * 2 + np.float32(BUCKETS / 2)).astype(np.int32) + letter * np.int32(BUCKETS)
+        corrected = np.clip(self.seen[1] / self.seen[0], 1e-5, 1 - 1e-5).astype(np.float32).ravel()
+        return np.float32(0.75) * mix + np.float32(0.25) * corrected.take(bucket), mix, gate, bucket
 
     def learn(self, x: np.ndarray, mix: np.ndarray, gate: np.ndarray, bucket: np.ndarray, bit: np.ndarray, rate: float) -> None:
         error = bit - mix
@@ -207,12 +213,13 @@ class Model:
 
     def _stretch(self, mixer: Mixer, stretches: list[tuple[list[bytes], list[int]]], learn: bool) -> np.ndarray:
         slots, bit, letter, owner = self.codes.bits(stretches)
-        x = np.stack([self.x[k][slots[k]] for k in range(CONTEXTS)])
-        levels = [self.level[k][slots[k]] for k in range(CONTEXTS)]
+        x = np.stack([self.x[k].take(slots[k]) for k in range(CONTEXTS)])
+        levels = [None, *(self.level[k].take(slots[k]) for k in range(1, CONTEXTS))]  # the gate reads no first level
         chance, mix, gate, bucket = mixer.predict(x, levels, letter)
         if learn:
             mixer.learn(x, mix, gate, bucket, bit, 0.3)
-        return np.bincount(owner, np.log10(np.where(bit, chance, 1 - chance)), len(stretches))
+        # Sums are taken in double precision.
+        return np.bincount(owner, np.log(np.where(bit, chance, 1 - chance)), len(stretches)) / np.log(10.0)
 
     def scores(self, texts: list[list[bytes]]) -> np.ndarray:
         """log10 of each text's probability."""
