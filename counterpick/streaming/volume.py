@@ -6,7 +6,9 @@ allowance; later ones go to a late-rows table instead. Requests land in
 arrival order, so the event-time watermark (latest `requested_at` seen minus
 the allowance) never passes an hour while a request that still counts for
 it can arrive: such a request arrives before the hour's end plus the
-allowance, and everything seen earlier was asked even earlier.
+allowance, and everything seen earlier was asked even earlier. A client whose
+clock runs ahead must not close hours, so requests dated after their own
+arrival count but do not move the watermark.
 
 Counting is native streaming aggregation in append mode: the first
 aggregation folds retried copies into one row per (hour, game,
@@ -33,9 +35,20 @@ def _with_window(stream: DataFrame) -> DataFrame:
     return w.withColumn("on_time", F.col("received_at") < deadline)
 
 
+def _with_arrival_watermark(stream: DataFrame) -> DataFrame:
+    """All dated rows; event time follows only those that were asked before they arrived.
+
+    The lower of the two watermarks holds for the whole query. The second one sees every row, so it is never
+    the lower one and never holds hours open.
+    """
+    past = stream.filter("requested_at <= received_at").withWatermark("requested_at", ALLOWANCE)
+    ahead = stream.withWatermark("requested_at", ALLOWANCE).filter("requested_at > received_at")
+    return past.unionByName(ahead)
+
+
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Closed (hour, game) windows with their number of distinct on-time requests."""
-    rows = _with_window(stream.withWatermark("requested_at", ALLOWANCE)).filter("on_time")
+    rows = _with_window(_with_arrival_watermark(stream)).filter("on_time")
     per_request = rows.groupBy("window", "game", "request_id").agg(F.count(F.lit(1)).alias("copies"))
     counts = per_request.groupBy("window", "game").agg(F.count(F.lit(1)).alias("n_requests"))
     return counts.select(F.col("window.start").alias("window_start"), "game", "n_requests")
