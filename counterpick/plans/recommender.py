@@ -4,7 +4,7 @@
 DataFrame built on the stages before it. Nothing runs until a stage is
 used; Catalyst then plans the whole chain, pruning columns into the scans.
 
-`Recommender.materialized()` returns a copy whose clean catalog, roster counts,
+`Recommender.materialized()` returns a copy whose clean catalog, roster, its counts,
 matrix and membership are written as tables and read back, the way the
 whole job runs: later stages start from stored Parquet, and the plans that
 read them are short.
@@ -23,6 +23,7 @@ alternatives per (game, starter) scenario.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 from counterpick.operators import catalog, cohorts, counters, matrix, reports, requests, rosters, selection
 from counterpick.sources.tables import RawTables, kept, write_table
 
+#: Stages that are built on the final teams.
+AFTER_TEAMS = ("teams_full", "teams", "team_names", "alternatives", "scenario_states", "rejects", "answers")
+
 
 @dataclass(eq=False)
 class Recommender:
@@ -60,6 +64,8 @@ class Recommender:
 
     @cached_property
     def roster_rows(self) -> DataFrame:
+        if "roster" in self.stored:
+            return self.stored["roster"]
         return rosters.roster(self.raw.trainer_rosters, self.raw.label_aliases)
 
     @cached_property
@@ -226,11 +232,13 @@ class Recommender:
         clean = self.__dict__.get("clean_catalog")
         if clean is None:
             clean = catalog.clean_catalog(self.raw.creature_catalog, self.raw.special_flags, keep=False)
+        roster = write_table(self.roster_rows, f"{root}/roster")
         counts = self.__dict__.get("roster_counts")
         if counts is None:
-            counts = rosters.roster_counts(self.roster_rows)
+            counts = rosters.roster_counts(roster)
         stored = {
             "clean_catalog": write_table(clean, f"{root}/clean_catalog"),
+            "roster": roster,
             "roster_counts": write_table(counts, f"{root}/roster_counts"),
             "matrix": write_table(self.matrix, f"{root}/type_matrix"),
             "membership": write_table(self.membership, f"{root}/membership"),
@@ -241,4 +249,8 @@ class Recommender:
         """Write the final teams under `root`; the returned recommender reads them back."""
         stored = dict(self.stored)
         stored["teams"] = write_table(self.teams_full, f"{root}/teams")
-        return Recommender(self.raw, stored, self.requests)
+        later = copy(self)  # with the stages computed so far, whose tables are not written again
+        later.stored = stored
+        for name in AFTER_TEAMS:
+            later.__dict__.pop(name, None)
+        return later
