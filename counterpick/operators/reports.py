@@ -11,6 +11,28 @@ from counterpick.operators.ranking import rank_within
 SCENARIO = ["game", "starter_name"]
 
 
+def spellings(resolved: DataFrame) -> DataFrame:
+    """Per scenario, the one that stands for all scenarios equal to it but for case: (game, starter_name, first).
+
+    Cohort, threats, team and alternatives ignore the case of both names.
+    """
+    scenario = F.struct(*SCENARIO)
+    keys = [F.lower(c).alias(f"_{c}") for c in SCENARIO]
+    first = resolved.groupBy(*keys).agg(F.min(scenario).alias("first"), F.collect_set(scenario).alias("all"))
+    return first.select("first", F.explode("all").alias("one")).select("one.*", "first")
+
+
+def of_first_spelling(rows: DataFrame, spelled: DataFrame) -> DataFrame:
+    """The rows of those scenarios that stand for their other spellings."""
+    return rows.join(spelled.select("first.*").distinct(), SCENARIO, "left_semi")
+
+
+def for_every_spelling(rows: DataFrame, spelled: DataFrame) -> DataFrame:
+    """Rows of standing-in scenarios, repeated for every scenario that they stand for."""
+    named = rows.withColumn("first", F.struct(*SCENARIO)).drop(*SCENARIO)
+    return named.join(spelled, "first").select(*rows.columns)
+
+
 def team_names(teams: DataFrame) -> DataFrame:
     """Per scenario, member names in slot order."""
     return teams.groupBy(*SCENARIO).agg(

@@ -1,7 +1,7 @@
 """The request log: deduplication, answers, and traffic reports.
 
-Retried deliveries repeat a row exactly, so one row per request_id is kept
-by a grouped aggregation (combined map-side before the shuffle). Answers
+Retried deliveries repeat a row exactly, so grouping by all columns keeps one
+row per request_id (a hash aggregation, combined map-side before the shuffle). Answers
 are computed once per distinct (game, starter_name) scenario and then
 joined to the requests null-safely: a null game or starter is a scenario of
 its own. The scenario table is small; the planner broadcasts it when its
@@ -20,10 +20,8 @@ LATE_AFTER_SECONDS = 3600
 
 def dedupe(requests: DataFrame) -> DataFrame:
     """One row per request_id with its values and the number of copies that arrived."""
-    cols = [c for c in requests.columns if c != "request_id"]
-    return requests.groupBy("request_id").agg(
-        *[F.min(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")
-    )
+    cols = ["request_id", *[c for c in requests.columns if c != "request_id"]]
+    return requests.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

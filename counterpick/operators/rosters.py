@@ -41,6 +41,12 @@ def roster_counts(roster_rows: DataFrame) -> DataFrame:
     return roster_rows.groupBy("label", "opponent", "member").agg(F.count(F.lit(1)).alias("n"))
 
 
+def label_members(counts: DataFrame) -> DataFrame:
+    """(label, member, n) of roster rows or of their counts, without the opponents."""
+    n = F.sum("n") if "n" in counts.columns else F.count(F.lit(1))
+    return counts.groupBy("label", "member").agg(n.alias("n"))
+
+
 def label_counts(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Raw rows per raw game value, with the label it becomes."""
     counts = raw.groupBy("game").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -55,31 +61,21 @@ def split_report(raw: DataFrame) -> DataFrame:
     return with_pieces.filter(changed).select("member", "pieces", "n_rows")
 
 
-def _substrings(text: F.Column) -> F.Column:
-    """Every non-empty substring of a text, plus the empty one."""
-    n = F.length(text)
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(text, i, j - i + 1)),
-        )
-    )
-    return F.array_union(F.array(F.lit("")), F.when(n > 0, F.array_distinct(subs)).otherwise(F.array().cast("array<string>")))
-
-
 def matched_labels(ctx: DataFrame, counts: DataFrame) -> DataFrame:
     """(context, label, n_rows) where the lower-cased label contains the lower-cased context.
 
-    A substring test is a theta join. It is turned into an equi-join: each
-    distinct label is exploded into its distinct substrings and joined to the
-    lower-cased context names. Only distinct labels are exploded, so the work
-    grows with the number of labels, not with roster rows.
+    A substring test is a theta join. It is turned into an equi-join: each distinct label is exploded into its
+    distinct substrings, of the lengths that occur among the context names only, and joined to those names. The
+    work grows with the number and length of distinct labels, not with roster rows.
     """
-    labels = counts.groupBy("label").agg(F.sum("n").alias("n_rows"))
-    needles = labels.select(
-        "label", "n_rows", F.explode(_substrings(F.lower(F.col("label")))).alias("_needle")
-    )
     wanted = ctx.filter(F.col("cohort") > 0).select("context", "cohort", F.lower("context").alias("_needle"))
+    lengths = wanted.agg(F.collect_set(F.length("_needle"))).scalar()
+    labels = counts.groupBy("label").agg(F.sum("n").alias("n_rows")).withColumn("_text", F.lower("label"))
+    sized = labels.withColumn("_lengths", lengths).select(
+        "label", "n_rows", "_text", F.explode(F.filter("_lengths", lambda n: n <= F.length("_text"))).alias("_n"))
+    starts = F.sequence(F.lit(1), F.length("_text") - F.col("_n") + 1)
+    needles = sized.select("label", "n_rows", F.explode(F.array_distinct(
+        F.transform(starts, lambda i: F.substring("_text", i, F.col("_n"))))).alias("_needle"))
     return wanted.join(needles, "_needle").select("context", "cohort", "label", F.col("n_rows").cast("bigint"))
 
 
@@ -101,10 +97,16 @@ def roster_by_opponent(matched: DataFrame) -> DataFrame:
     return grouped.select("context", "opponent", text.alias("members"), "n_members")
 
 
-def opponent_entities(matched: DataFrame, scoped: DataFrame) -> DataFrame:
-    """Scoped catalog rows of each context's cohort whose name an opponent lists exactly."""
-    names = matched.select("context", "cohort", F.col("member").alias("name")).distinct()
-    return names.join(scoped, ["cohort", "name"]).select("context", "entity_id", "name", "cat1", "cat2")
+def opponent_entities(matches: DataFrame, listed: DataFrame, scoped: DataFrame) -> DataFrame:
+    """Scoped catalog rows of each context's cohort whose name an opponent lists exactly.
+
+    `listed` holds (label, member). Only names that the scoped catalog knows are repeated for every context
+    that matches their label.
+    """
+    known = listed.select("label", F.col("member").alias("name")).join(scoped.select("name"), "name", "left_semi")
+    names = known.distinct().join(matches.select("context", "cohort", "label"), "label")
+    return names.select("context", "cohort", "name").distinct().join(scoped, ["cohort", "name"]).select(
+        "context", "entity_id", "name", "cat1", "cat2")
 
 
 def type_histograms(entities: DataFrame) -> DataFrame:

@@ -830,6 +830,59 @@ pin_effects AS (
 )""",
 )
 
+HARDEST_OPPONENTS_SQL = _with(
+    _PIPE,
+    """
+SELECT * FROM (
+  SELECT game, starter_name, row_number() OVER (PARTITION BY game, starter_name
+           ORDER BY n_open DESC, open_score DESC, label, opponent) AS hard_rank,
+         label, opponent, n_creatures, n_open, open_score
+  FROM (
+    SELECT t.game, t.starter_name, c.label, c.opponent, count(*) AS n_creatures,
+           count(*) FILTER (WHERE h.cat1 IS NULL) AS n_open,
+           CAST(coalesce(sum(c.score) FILTER (WHERE h.cat1 IS NULL), 0) AS BIGINT) AS open_score
+    FROM (SELECT DISTINCT game, starter_name FROM teams) t
+    JOIN creatures c ON c.context = t.game
+    LEFT JOIN hit h ON h.game = t.game AND h.starter_name = t.starter_name AND h.cat1 = c.cat1 AND h.cat2 = c.cat2
+    GROUP BY ALL) WHERE n_open > 0) WHERE hard_rank <= 6
+""",
+    extra="""
+creatures AS (
+  SELECT DISTINCT m.context, m.label, m.opponent, s.entity_id, s.name, s.cat1, s.cat2, s.score
+  FROM matched m JOIN scoped s ON s.cohort = m.cohort AND s.name = m.member
+),
+hit AS (
+  SELECT DISTINCT a.game, a.starter_name, k.cat1, k.cat2
+  FROM (SELECT DISTINCT game, starter_name, unnest([cat1, cat2]) AS attacker FROM teams) a
+  CROSS JOIN (SELECT DISTINCT cat1, cat2 FROM creatures) k
+  LEFT JOIN long_matrix x ON x.attacker = a.attacker AND x.defender = k.cat1
+  LEFT JOIN long_matrix y ON y.attacker = a.attacker AND y.defender = k.cat2 AND k.cat2 <> k.cat1
+  WHERE coalesce(x.multiplier, 1) * coalesce(y.multiplier, 1) > 1
+)""",
+)
+
+EVOLUTION_FINAL_FORM_SQL = _with(
+    SCOPED,
+    """
+SELECT f.cohort, f.entity_id, o.option, e.final_id, n.final_name
+FROM named f
+LEFT JOIN (SELECT DISTINCT cohort, entity_id, option FROM options) o USING (cohort, entity_id)
+LEFT JOIN (
+  SELECT a.cohort, a.entity_id, min(r.family) AS final_id
+  FROM named a JOIN reached r ON r.entity_id = a.entity_id JOIN named b ON b.cohort = a.cohort AND b.entity_id = r.family
+  WHERE r.family NOT IN (SELECT index_no FROM steps) GROUP BY ALL) e USING (cohort, entity_id)
+LEFT JOIN named n ON n.cohort = f.cohort AND n.entity_id = e.final_id
+""",
+    extra="""
+named AS (SELECT cohort, entity_id, min(name) AS final_name FROM scoped GROUP BY ALL),
+steps AS (SELECT DISTINCT index_no, evolves_to FROM evolutions WHERE evolves_to <> index_no),
+reached AS (
+  SELECT DISTINCT entity_id, entity_id AS family FROM scoped
+  UNION
+  SELECT r.entity_id, s.evolves_to FROM reached r JOIN steps s ON s.index_no = r.family
+)""",
+).replace("WITH", "WITH RECURSIVE", 1)
+
 QUERIES: dict[str, str] = {
     name: sql
     for name, sql in {
@@ -874,6 +927,9 @@ QUERIES: dict[str, str] = {
         "resolve_starter": RESOLVE_STARTER_SQL,
         "pin_member": PIN_MEMBER_SQL,
         "recommend_teams": RECOMMEND_TEAMS_SQL,
+        "recommend_from_store": RECOMMEND_TEAMS_SQL,
+        "hardest_opponents": HARDEST_OPPONENTS_SQL,
+        "evolution_final_form": EVOLUTION_FINAL_FORM_SQL,
         "team_names": TEAM_NAMES_SQL,
         "team_envelope": TEAM_ENVELOPE_SQL,
         "team_category_mix": TEAM_CATEGORY_MIX_SQL,

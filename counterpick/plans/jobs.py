@@ -3,7 +3,7 @@
 Every job reads the raw tables of `source_dir` with declared schemas and
 returns a DataFrame. Jobs that produce a table others read (the clean
 catalog, roster, matrix, membership, teams, answers) also write it under
-the session's shared checkpoint folder, replacing the previous version.
+the configured shared folder, replacing the previous version for later sessions.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.operators import catalog, cohorts, matrix, reports, requests, rosters, selection
+from counterpick.operators import catalog, cohorts, evolutions, matrix, opponents, reports, requests, rosters, selection
 from counterpick.plans.recommender import Recommender
-from counterpick.sources.tables import RawTables, output_root, write_table
+from counterpick.sources.tables import RawTables, store_root, store_table
 
 
 def _recommender(spark: SparkSession, source_dir: str) -> Recommender:
@@ -30,27 +30,27 @@ def ingest_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean catalog, written as a table."""
     raw = _raw(spark, source_dir)
     clean = catalog.clean_catalog(raw.creature_catalog, raw.special_flags, keep=False)
-    return write_table(clean, f"{output_root(spark, source_dir)}/clean_catalog")
+    return store_table(clean, f"{store_root(spark, source_dir)}/clean_catalog")
 
 
 def ingest_rosters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Roster bag (label, opponent, member), written as a table."""
     bag = _recommender(spark, source_dir).roster_rows
-    return write_table(bag, f"{output_root(spark, source_dir)}/roster")
+    return store_table(bag, f"{store_root(spark, source_dir)}/roster")
 
 
 def ingest_type_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long numeric matrix, written as a table."""
     long = _recommender(spark, source_dir).matrix
-    return write_table(long, f"{output_root(spark, source_dir)}/type_matrix")
+    return store_table(long, f"{store_root(spark, source_dir)}/type_matrix")
 
 
 def ingest_cohort_membership(spark: SparkSession, source_dir: str) -> DataFrame:
     """Membership with positions, written as a table; rejected items go to a side table."""
-    root = output_root(spark, source_dir)
+    root = store_root(spark, source_dir)
     pages = _raw(spark, source_dir).cohort_pages
-    write_table(cohorts.membership_rejects(pages), f"{root}/membership_rejects")
-    return write_table(cohorts.membership(pages), f"{root}/membership")
+    store_table(cohorts.membership_rejects(pages), f"{root}/membership_rejects")
+    return store_table(cohorts.membership(pages), f"{root}/membership")
 
 
 def membership_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,6 +195,12 @@ def opponent_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.spelled(rosters.opponent_strength(labelled, p.matches, p.matched, p.scoped))
 
 
+def link_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog names meant by roster names that differ from them in accents, case or spacing."""
+    p = _recommender(spark, source_dir)
+    return opponents.linked_names(p.label_members, p.clean_catalog)
+
+
 def approx_distinct_opponent_names(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return p.spelled(rosters.approx_distinct_members(p.matched))
@@ -219,6 +225,12 @@ def final_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.final_forms(_recommender(spark, source_dir).scoped)
 
 
+def evolution_final_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every family of a cohort with the final form that its evolution steps lead to there."""
+    p = _recommender(spark, source_dir)
+    return evolutions.final_forms(p.raw.evolutions, p.scoped, p.starter_options)
+
+
 def lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return cohorts.lookup_by_name(p.raw.team_requests, p.contexts, p.scoped)
@@ -296,10 +308,10 @@ def recommend(spark: SparkSession, source_dir: str) -> Recommender:
 
     Returns the recommender bound to the written tables.
     """
-    root = f"{output_root(spark, source_dir)}/recommend"
+    root = store_root(spark, source_dir)
     p = _recommender(spark, source_dir).materialized(root).with_teams(root)
-    write_table(reports.ranked_alternatives(p.alternatives), f"{root}/alternatives")
-    write_table(p.rejects, f"{root}/rejects")
+    store_table(p.ranked_alternatives, f"{root}/alternatives")
+    store_table(p.rejects, f"{root}/rejects")
     return p
 
 
@@ -307,8 +319,20 @@ def recommend_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend(spark, source_dir).teams
 
 
+def store_clean_tables(spark: SparkSession, source_dir: str) -> str:
+    """Clean the raw tables and store them in place of those stored before; returns their folder."""
+    for ingest in (ingest_catalog, ingest_rosters, ingest_type_chart, ingest_cohort_membership):
+        ingest(spark, source_dir)
+    return store_root(spark, source_dir)
+
+
+def recommend_from_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean tables, then answer every requested scenario from them as a later session would."""
+    return Recommender.from_store(spark, source_dir, store_clean_tables(spark, source_dir)).teams
+
+
 def recommend_alternatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ranked_alternatives(_recommender(spark, source_dir).alternatives)
+    return _recommender(spark, source_dir).ranked_alternatives
 
 
 def recommend_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,20 +362,28 @@ def threat_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.threat_coverage(p.teams, p.threats, p.matrix)
 
 
+def hardest_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The opponents of its game that each recommended team is least prepared for."""
+    p = _recommender(spark, source_dir)
+    counts = p.roster_counts  # before the matches, which then reuse it
+    found = opponents.hardest_opponents(p.first_teams, p.matches, counts, p.scoped, p.matrix)
+    return reports.for_every_spelling(found, p.spellings)
+
+
 def alternatives_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
-    return reports.alternatives_summary(p.teams, p.alternatives)
+    return reports.for_every_spelling(reports.alternatives_summary(p.first_teams, p.alternatives), p.spellings)
 
 
 # ---- requests ----------------------------------------------------------------
 
 def dedupe_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     deduped = _recommender(spark, source_dir).deduped
-    return write_table(deduped, f"{output_root(spark, source_dir)}/requests_deduped")
+    return store_table(deduped, f"{store_root(spark, source_dir)}/requests_deduped")
 
 
 def serve_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_table(_recommender(spark, source_dir).answers, f"{output_root(spark, source_dir)}/answers")
+    return store_table(_recommender(spark, source_dir).answers, f"{store_root(spark, source_dir)}/answers")
 
 
 def request_outcome_counts(spark: SparkSession, source_dir: str) -> DataFrame:

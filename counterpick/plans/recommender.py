@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpick.operators import catalog, cohorts, counters, matrix, reports, requests, rosters, selection
-from counterpick.sources.tables import RawTables, kept, write_table
+from counterpick.sources.tables import RawTables, kept, store_table, stored_table
 
+#: The clean inputs and the names of their stored tables.
+CLEAN_TABLES = {"clean_catalog": "clean_catalog", "roster": "roster", "matrix": "type_matrix", "membership": "membership"}
 #: Stages that are built on the final teams.
-AFTER_TEAMS = ("teams_full", "teams", "team_names", "alternatives", "scenario_states", "rejects", "answers")
+AFTER_TEAMS = ("teams_full", "teams", "team_names", "first_teams", "alternatives", "ranked_alternatives", "scenario_states", "rejects", "answers")
 
 
 @dataclass(eq=False)
@@ -47,6 +49,15 @@ class Recommender:
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "Recommender":
         return cls(RawTables(spark, source_dir))
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, source_dir: str, root: str) -> "Recommender":
+        """A recommender over the clean tables stored under `root`.
+
+        Only the requests and the list of games are read from `source_dir`.
+        """
+        stored = {name: stored_table(spark, f"{root}/{table}") for name, table in CLEAN_TABLES.items()}
+        return cls(RawTables(spark, source_dir), stored)
+
     @property
     def request_log(self) -> DataFrame:
         return self.requests if self.requests is not None else self.raw.team_requests
@@ -74,6 +85,12 @@ class Recommender:
             return self.stored["roster_counts"]
         return kept(rosters.roster_counts(self.roster_rows))
 
+    @cached_property
+    def label_members(self) -> DataFrame:
+        """(label, member, n): all that matching and threats need of the rosters."""
+        counts = self.stored.get("roster_counts", self.__dict__.get("roster_counts"))
+        return rosters.label_members(counts) if counts is not None else kept(rosters.label_members(self.roster_rows))
+
     @cached_property
     def matrix(self) -> DataFrame:
         if "matrix" in self.stored:
@@ -137,15 +154,16 @@ class Recommender:
     # ---- threats and counters ------------------------------------------
     @cached_property
     def matches(self) -> DataFrame:
-        return rosters.matched_labels(self.context_keys, self.roster_counts)
+        return rosters.matched_labels(self.context_keys, self.label_members)
 
     @cached_property
     def matched(self) -> DataFrame:
-        return kept(rosters.matched_counts(self.matches, self.roster_counts))
+        counts = self.roster_counts  # before the matches, which then reuse it
+        return kept(rosters.matched_counts(self.matches, counts))
 
     @cached_property
     def opponent_entities(self) -> DataFrame:
-        return rosters.opponent_entities(self.matched, self.scoped)
+        return rosters.opponent_entities(self.matches, self.label_members, self.scoped)
 
     @cached_property
     def histograms(self) -> DataFrame:
@@ -203,9 +221,23 @@ class Recommender:
     def team_names(self) -> DataFrame:
         return reports.team_names(self.teams_full)
 
+    @cached_property
+    def spellings(self) -> DataFrame:
+        return reports.spellings(self.resolved)
+
+    @cached_property
+    def first_teams(self) -> DataFrame:
+        """The teams of one scenario among those that differ in case only."""
+        return reports.of_first_spelling(self.teams_full, self.spellings)
+
     @cached_property
     def alternatives(self) -> DataFrame:
-        return reports.alternatives(self.teams_full, self.scoped, self.reserved)
+        """Alternatives of `first_teams`; reports repeat them for the other spellings."""
+        return reports.alternatives(self.first_teams, self.scoped, self.reserved)
+
+    @cached_property
+    def ranked_alternatives(self) -> DataFrame:
+        return reports.for_every_spelling(reports.ranked_alternatives(self.alternatives), self.spellings)
 
     @cached_property
     def scenario_states(self) -> DataFrame:
@@ -232,23 +264,23 @@ class Recommender:
         clean = self.__dict__.get("clean_catalog")
         if clean is None:
             clean = catalog.clean_catalog(self.raw.creature_catalog, self.raw.special_flags, keep=False)
-        roster = write_table(self.roster_rows, f"{root}/roster")
+        roster = store_table(self.roster_rows, f"{root}/roster")
         counts = self.__dict__.get("roster_counts")
         if counts is None:
             counts = rosters.roster_counts(roster)
         stored = {
-            "clean_catalog": write_table(clean, f"{root}/clean_catalog"),
+            "clean_catalog": store_table(clean, f"{root}/clean_catalog"),
             "roster": roster,
-            "roster_counts": write_table(counts, f"{root}/roster_counts"),
-            "matrix": write_table(self.matrix, f"{root}/type_matrix"),
-            "membership": write_table(self.membership, f"{root}/membership"),
+            "roster_counts": store_table(counts, f"{root}/roster_counts"),
+            "matrix": store_table(self.matrix, f"{root}/type_matrix"),
+            "membership": store_table(self.membership, f"{root}/membership"),
         }
         return Recommender(self.raw, stored, self.requests)
 
     def with_teams(self, root: str) -> "Recommender":
         """Write the final teams under `root`; the returned recommender reads them back."""
         stored = dict(self.stored)
-        stored["teams"] = write_table(self.teams_full, f"{root}/teams")
+        stored["teams"] = store_table(self.teams_full, f"{root}/teams")
         later = copy(self)  # with the stages computed so far, whose tables are not written again
         later.stored = stored
         for name in AFTER_TEAMS:

@@ -130,12 +130,15 @@ LONG_MATRIX = _struct(
     ("attacker", StringType()), ("defender", StringType()), ("multiplier", DoubleType())
 )
 
+EVOLUTIONS = StructType([StructField("index_no", LongType()), StructField("evolves_to", LongType())])
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "creature_catalog": CREATURE_CATALOG,
     "special_flags": SPECIAL_FLAGS,
     "cohort_pages": COHORT_PAGES,
     "trainer_rosters": TRAINER_ROSTERS,
     "game_cohorts": GAME_COHORTS,
+    "evolutions": EVOLUTIONS,
     "label_aliases": LABEL_ALIASES,
     "team_requests": TEAM_REQUESTS,
     "sprite_files": SPRITE_FILES,

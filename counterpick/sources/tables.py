@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -72,24 +73,37 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the tables derived from one input folder, inside the workspace."""
+def store_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the named tables of one input folder, the same in every session.
+
+    Each session has a checkpoint folder of its own inside the configured one; named tables go beside those
+    folders, so that later sessions find and replace them.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or workspace(spark).rsplit("/", 1)[0]
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{workspace(spark)}/counterpick/{tag}"
+    return f"{shared.rstrip('/')}/counterpick-tables/{tag}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at `path` with `df` and return a scan of what was written.
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Make `df` the current version of the named table at `path` and return a scan of that version.
 
-    Reading the written files back cuts the lineage: later stages start from
-    stored Parquet instead of recomputing the whole upstream plan, and a lost
-    executor only costs the stage that was running.
+    The version before stays until its replacement is complete, and beyond: running readers keep their files,
+    and whoever owns the folder decides when old versions go.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the named table at `path`."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = sorted(found.getPath().getParent().toString() for found in fs.globStatus(markers) or [])
+    if not complete:
+        raise FileNotFoundError(f"no table has been stored at {path}")
+    return spark.read.parquet(complete[-1])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

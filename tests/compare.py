@@ -15,6 +15,7 @@ TABLES = [
     "trainer_rosters",
     "type_chart",
     "game_cohorts",
+    "evolutions",
     "label_aliases",
     "team_requests",
     "sprite_files",

@@ -20,7 +20,8 @@ def test_matches_expected_sql_on_smallest_scale(spark, data_dir, name):
 
 ODD = ["ingest_catalog", "ingest_cohort_membership", "membership_rejects", "ingest_rosters", "split_members",
        "ingest_type_chart", "lookup_by_name", "select_diverse", "recommend_teams", "recommend_alternatives",
-       "serve_requests", "attach_assets", "final_form", "dedupe_requests"]
+       "serve_requests", "attach_assets", "final_form", "dedupe_requests", "match_context",
+       "rank_threats", "hardest_opponents", "evolution_final_form", "alternatives_summary"]
 
 
 @pytest.mark.parametrize("name", ODD)
