@@ -3,8 +3,10 @@
 A page is read into text blocks, each under the path of block tags that leads to it. Blocks with equal paths have the
 same role in a page, so their text is measured together: characters and punctuation per block, as articles have long,
 punctuated blocks and menus short, bare ones. A path's ratio is smoothed with those of the paths in the same container,
-which keeps headings and short paragraphs with the text around them, and the ratios of a container's paths are fused
-into one score. Containers near the best score hold the main text.
+which keeps headings and short paragraphs with the text around them. Text counts for the elements around it if its
+ratio is near that of the page, and against them if it is far below. The element with the best sum is the root of the
+main text, and all that lies below it is kept, table cells and captions too. An article or main element has some
+advantage, but the ratios decide: teasers are often articles, while the text itself lies in a div.
 
 Elements that are named as something else (menus, headers, footers, sidebars, notices, adverts, forms, comments) never
 count, whatever their ratio.
@@ -16,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,29 +45,46 @@ OTHER_NAMES = frozenset(
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-#: A container's fused score must reach this share of the best one.
+#: Text counts against the elements around it if its ratio is below this share of the page's.
 THRESHOLD = 0.3
+#: Elements that say themselves that they hold the main text, and what their sum is multiplied by.
+MARKED, ADVANTAGE = frozenset(("article", "main")), 1.2
+#: Share of the best sum that may be given up for a title, table or caption beside the root.
+SLACK = 0.05
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    element: int
+    linked: bool
 
 
 class PageReader(HTMLParser):
-    """Reads a page into (path, text) blocks outside of named boilerplate."""
+    """Reads a page into text blocks outside of named boilerplate, and the tree of elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[Block] = []
         self.open: list[tuple[str, bool]] = []  # (tag, whether it or an element around it is boilerplate)
         self.text: list[str] = []
+        self.linked = 0  # characters of the text that are in links
+        self.elements: list[tuple[int, str]] = [(0, "")]  # (element around it, tag); the first is the page
+        self.around: list[int] = [0]  # the page and the open elements; inline ones stand for what is around them
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        self.text.clear()
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE), text))
+            path = tuple(tag for tag, _ in self.open if tag not in INLINE)
+            self.blocks.append(Block(path, text, self.around[-1], 2 * self.linked > len(text)))
+        self.text.clear()
+        self.linked = 0
 
     def _pop_to(self, place: int) -> None:
         if any(tag not in INLINE for tag, _ in self.open[place:]):
             self._end_block()
-        del self.open[place:]
+        del self.open[place:], self.around[place + 1 :]
 
     def _close_open(self, tags: tuple[str, ...]) -> None:
         """End an open element of the given kinds, unless a container has begun inside it."""
@@ -88,6 +108,11 @@ class PageReader(HTMLParser):
             self._close_open(CLOSES.get(tag, ()))
             self._end_block()
         self.open.append((tag, not self._counts() or self._is_other(tag, attrs)))
+        if tag in INLINE:
+            self.around.append(self.around[-1])
+        else:
+            self.elements.append((self.around[-1], tag))
+            self.around.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, -1, -1):
@@ -100,6 +125,16 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._counts():
             self.text.append(data)
+            if self._in_link():
+                self.linked += len(data.strip())
+
+    def _in_link(self) -> bool:
+        for tag, _ in reversed(self.open):
+            if tag not in INLINE:
+                return False
+            if tag == "a":
+                return True
+        return False
 
     def _counts(self) -> bool:
         return not self.open or not self.open[-1][1]
@@ -133,7 +168,7 @@ def main_text(page: str | None) -> str:
     reader.feed(page)
     reader.close()
     reader._end_block()
-    return "\n".join(text for text in _selected(reader.blocks))
+    return "\n".join(_selected(reader.blocks, reader.elements))
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -142,27 +177,60 @@ def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[:end]
 
 
-def _selected(blocks: list[tuple[tuple[str, ...], str]]) -> Iterator[str]:
+def _likeness(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """For each container path its smoothed ratio, as a share of the ratio of the page's average character."""
     sizes: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        size = sizes[path]
-        size[0] += len(text)
-        size[1] += len(PUNCTUATION.findall(text))
+    for block in blocks:
+        size = sizes[block.path]
+        size[0] += len(block.text)
+        size[1] += len(PUNCTUATION.findall(block.text))
         size[2] += 1
-    ratios = {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in sizes.items()}
-    members: dict[tuple[str, ...], list[tuple[str, ...]]] = defaultdict(list)
-    for path in sizes:
-        members[_container(path)].append(path)
-    scores: dict[tuple[str, ...], float] = {}
-    for container, paths in members.items():
-        n = sum(sizes[path][2] for path in paths)
-        smoothed = sum(ratios[path] * sizes[path][2] for path in paths) / n
-        scores[container] = smoothed * sum(sizes[path][0] for path in paths)
-    # An article element says itself that it holds the main text; without one, the best containers do.
-    marked = [c for c in scores if "article" in c] or [c for c in scores if "main" in c]
-    best = max((scores[c] for c in marked or scores), default=0.0)
-    chosen = set(marked) or {c for c, score in scores.items() if score >= THRESHOLD * best}
-    return (text for path, text in blocks if _container(path) in chosen)
+    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0, 0])
+    for path, (chars, marks, n) in sizes.items():
+        of = sums[_container(path)]
+        of[0] += chars * (1 + marks / n)  # the path's ratio, chars / n * (1 + marks / n), for each of its blocks
+        of[1] += n
+        of[2] += chars
+    page = sum(ratios / n * chars for ratios, n, chars in sums.values()) / sum(chars for _, _, chars in sums.values())
+    return {container: ratios / n / page for container, (ratios, n, _) in sums.items()}
+
+
+def _root(blocks: list[Block], elements: list[tuple[int, str]]) -> int:
+    """The element that holds the main text."""
+    likeness = _likeness(blocks)
+    total, chars, apart = ([0.0] * len(elements) for _ in range(3))  # apart: characters of teasers and menus
+    for block in blocks:
+        size = len(block.text)
+        menu = block.linked and not HEADINGS.intersection(block.path)
+        total[block.element] += size * ((0.0 if menu else min(likeness[_container(block.path)], 1.0)) - THRESHOLD)
+        chars[block.element] += size
+        apart[block.element] += size if menu else 0
+    for i in range(len(elements) - 1, 0, -1):  # elements come after those around them
+        around, tag = elements[i]
+        # An article is a text of its own: one that reads like a teaser is no part of the text around it.
+        teaser = tag == "article" and total[i] <= 0
+        total[around] += -chars[i] if teaser else total[i]
+        chars[around] += chars[i]
+        apart[around] += chars[i] if teaser else apart[i]
+    holders = [i for i, (_, tag) in enumerate(elements) if i == 0 or tag in CONTAINERS]
+    root = max(holders, key=lambda i: total[i] * (ADVANTAGE if elements[i][1] in MARKED else 1.0))
+    least, at = (1 - SLACK) * total[root], root
+    while at and elements[root][1] not in MARKED:
+        at = elements[at][0]
+        if total[at] < least or 2 * (apart[at] - apart[root]) > chars[at] - chars[root]:
+            break
+        root = at
+    return root
+
+
+def _selected(blocks: list[Block], elements: list[tuple[int, str]]) -> Iterator[str]:
+    if not blocks:
+        return
+    root = _root(blocks, elements)
+    below = [False] * len(elements)
+    for i, (around, _) in enumerate(elements):
+        below[i] = i == root or below[around]
+    yield from (block.text for block in blocks if below[block.element])
 
 
 def extracted(pages: DataFrame, html: str = "html") -> DataFrame:

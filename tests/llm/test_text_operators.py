@@ -139,6 +139,19 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+def test_main_text_is_found_by_its_ratios_and_not_by_its_tag():
+    sentences = "A long sentence of the text, with a clause, and then another one. " * 4
+    table = "<table><tr><td>Height</td><td>12</td></tr></table>"
+    cards = "".join(f"<article><h3>Teaser {i}</h3><p>Read this next.</p></article>" for i in range(6))
+    expected = "\n".join(["Title", sentences.strip(), "Height", "12", sentences.strip()])
+    for tag in ("div", "article", "main"):
+        body = f"<{tag}><h1>Title</h1><p>{sentences}</p>{table}<p>{sentences}</p></{tag}>"
+        assert html.main_text(f"<body>{body}<div>{cards}</div></body>") == expected
+        assert html.main_text(f"<body><div>{cards}</div>{body}</body>") == expected
+        menu = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(5))
+        assert html.main_text(f"<body><div><ul>{menu}</ul></div>{body}</body>") == expected
+
+
 def test_scores_count_tokens_exactly_and_prefer_known_language(spark):
     known = " ".join(Counter(made_up(7, 60).split()))
     rows = [(i, " ".join(random.Random(i).choices(known.split(), k=80)), i % 5 != 0) for i in range(200)] + [(900, None, False)]
