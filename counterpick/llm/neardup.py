@@ -28,10 +28,12 @@ RUN = 5
 SIMILARITY = 0.8
 #: Runs in a sketch, and sketches of a document: two documents of similarity 0.8 share none in 1 of 1,500 cases.
 ORDERED, SKETCHES = 8, 40
-#: Texts of fewer runs than SHORT get more sketches of fewer runs.
-SHORT, SHORT_ORDERED, SHORT_SKETCHES = 32, 2, 12
-#: Standard deviations by which an estimate may fall short: it leaves out 1 in 1,400 pairs of similarity 0.8.
-DEVIATIONS = 3.2
+#: Few runs are less likely to be the same ones: texts below each number of runs get as many more sketches of fewer runs.
+SHORTER = ((400, 4, 12), (32, 2, 12))
+#: Parts of the hash range by which similarity is estimated.
+LOW_BITS = 9
+#: Standard deviations by which an estimate may fall short: it leaves out fewer than 1 in 100,000 pairs of similarity 0.8.
+DEVIATIONS = 4.5
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 64
 _LAST_ID = (1 << 63) - 1
@@ -94,26 +96,29 @@ def _sketch(runs: np.ndarray, seeds: np.ndarray, ordered: int) -> np.ndarray:
 
 
 def _low(runs: np.ndarray) -> bytes:
-    """One byte for each of 256 parts of the hash range: of the smallest hash there, and 0 where there is none."""
+    """One byte for each part of the hash range, of the smallest hash there or 0 for none, and four of the number of runs."""
     ordered = np.sort(_mixed(runs * _ODD))
-    part = (ordered >> np.uint64(56)).astype(np.int64)
+    part = (ordered >> np.uint64(64 - LOW_BITS)).astype(np.int64)
     first = np.r_[True, part[1:] != part[:-1]]
-    low = np.zeros(256, dtype=np.uint8)
+    low = np.zeros(1 << LOW_BITS, dtype=np.uint8)
     low[part[first]] = (ordered[first] % np.uint64(255)).astype(np.uint8) + 1
-    return low.tobytes()
+    return low.tobytes() + np.uint32(runs.size).tobytes()
 
 
-_SEEDS = _mixed(np.arange(1, SKETCHES + SHORT_SKETCHES + 1, dtype=np.uint64) * _ODD)
+_SEEDS = _mixed(np.arange(1, SKETCHES + sum(n for _, _, n in SHORTER) + 1, dtype=np.uint64) * _ODD)
 
 
 def sketches(runs: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """A document's sketches, and 256 bytes by which similarity can be estimated."""
+    """A document's sketches, and the bytes by which similarity can be estimated."""
     if not runs.size:
         return np.empty(0, dtype=np.int64), b""
     step = max(1, 2_000_000 // runs.size)
     values = [_sketch(runs, _SEEDS[i : min(i + step, SKETCHES)], ORDERED) for i in range(0, SKETCHES, step)]
-    if runs.size < SHORT:
-        values.append(_sketch(runs, _SEEDS[SKETCHES:], SHORT_ORDERED))
+    at = SKETCHES
+    for below, ordered, n in SHORTER:
+        if runs.size < below:
+            values.append(_sketch(runs, _SEEDS[at : at + n], ordered))
+        at += n
     return np.concatenate(values).view(np.int64), _low(runs)
 
 
@@ -196,10 +201,27 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_aligned(similarity), "a long, b long")
 
 
+def _maybe_similar(one: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of `others` may be similar enough to `one`, by the bytes of their sketches.
+
+    Each part in use shows one run of the two texts together, drawn without repeats. So the estimate is the surer the
+    more of their runs are seen, and nearly exact for texts of fewer runs than parts.
+    """
+    parts = 1 << LOW_BITS
+    sizes = np.ascontiguousarray(others[:, parts:]).view(np.uint32)[:, 0].astype(np.float64)
+    size = float(np.ascontiguousarray(one[parts:]).view(np.uint32)[0])
+    fits = np.minimum(sizes, size) >= similarity * np.maximum(sizes, size) - 1e-6
+    low = others[:, :parts]
+    used = (low != 0) | (one[:parts] != 0)
+    n = used.sum(axis=1)
+    equal = ((low == one[:parts]) & used).sum(axis=1)
+    runs = np.maximum((sizes + size) / (1 + similarity), n)  # in both texts together, at the least similarity
+    deviation = np.sqrt(n * similarity * (1 - similarity) * (1 - n / runs))
+    return fits & (equal >= n * similarity - DEVIATIONS * deviation - 1)
+
+
 def _apart(similarity: float):
     """Pairs of a bucket's blocks that are in different classes and whose estimated similarity may be enough."""
-    deviation = DEVIATIONS * (similarity * (1 - similarity)) ** 0.5
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[np.ndarray] = []
@@ -213,10 +235,7 @@ def _apart(similarity: float):
                     # Blocks are compared with others once, and with themselves where both are the same block.
                     fits = (part[i + 1 :] != part[i]) & ((block[i + 1 :] != block[i]) | (row["one"] == row["other"]))
                     near = np.flatnonzero(fits) + i + 1
-                    used = (low[near] != 0) | (low[i] != 0)
-                    n = used.sum(axis=1)
-                    equal = ((low[near] == low[i]) & used).sum(axis=1)
-                    near = near[equal >= n * similarity - deviation * np.sqrt(n)]
+                    near = near[_maybe_similar(low[i], low[near], similarity)]
                     found.append(np.stack([np.minimum(doc[near], doc[i]), np.maximum(doc[near], doc[i])]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -224,6 +243,24 @@ def _apart(similarity: float):
     return run
 
 
+def _still_apart(buckets: DataFrame, low: DataFrame, joined: DataFrame, between: bool, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a bucket that may be similar and are in different classes, within its blocks or between them."""
+    labelled = (low.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
+                .select("doc", "low", F.coalesce("component", "doc").alias("component")))
+    open_rows = (buckets.filter(F.col("size") > BLOCK) if between else buckets).join(labelled, "doc")
+    mixed = open_rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("doc"), n_blocks).cast("int")
+    partners = F.array_remove(F.sequence(F.lit(0), n_blocks - 1), F.col("block")) if between else F.array("block")
+    spread = (
+        open_rows.join(mixed.select("bucket"), "bucket", "left_semi").withColumn("block", block)
+        .withColumn("with", F.explode(partners))
+        .groupBy("bucket", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
+        .agg(F.collect_list(F.struct("doc", "component", "block", "low")).alias("members"))
+    )
+    return spread.mapInArrow(_apart(similarity), "a long, b long").distinct()
+
+
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of every document; a class is named by its smallest id.
 
@@ -248,25 +285,15 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     stars = (buckets.join(centres, "bucket").filter("doc != centre")
              .select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct())
     links = stored(_linked(stars, texts, similarity), "links")
-    joined = components(links)
 
-    # Then the texts of a bucket that are still apart, block by block.
+    # Then the texts of a bucket that are still apart: first within blocks, which joins most of a large family, and
+    # after that between blocks.
     low = texts_once.join(candidates, "doc", "left_semi").select("doc", "low")
-    labelled = (low.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
-                .select("doc", "low", F.coalesce("component", "doc").alias("component")))
-    open_rows = buckets.join(labelled, "doc")
-    mixed = open_rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc"), n_blocks).cast("int")
-    spread = (
-        open_rows.join(mixed.select("bucket"), "bucket", "left_semi").withColumn("block", block)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy("bucket", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-        .agg(F.collect_list(F.struct("doc", "component", "block", "low")).alias("members"))
-    )
-    rest = spread.mapInArrow(_apart(similarity), "a long, b long").distinct()
-    all_links = links.unionByName(_linked(rest.join(stars, ["a", "b"], "left_anti"), texts, similarity))
-    final = components(all_links)
+    for between in (False, True):
+        rest = _still_apart(buckets, low, components(links), between, similarity)
+        more = _linked(rest.join(stars, ["a", "b"], "left_anti"), texts, similarity)
+        links = stored(links.unionByName(more), "links")
+    final = components(links)
     named = (copies.select("digest", "first").join(final, F.col("first") == F.col("id"), "left")
              .select("digest", F.coalesce("component", "first").alias("class_id")))
     real = F.when(F.col("doc") != _LAST_ID, F.col("doc"))

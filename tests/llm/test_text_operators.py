@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -77,6 +78,26 @@ def test_near_copies_share_a_class(docs):
     assert neardup.classes(docs.limit(0)).count() == 0
 
 
+def test_similar_short_texts_share_a_sketch():
+    chosen = np.random.default_rng(8)
+    for _ in range(3000):
+        runs = chosen.integers(1 << 63, size=40, dtype=np.uint64)
+        one, other = neardup.sketches(runs[:36])[0], neardup.sketches(runs[4:])[0]  # 32 of 40 runs are in both
+        assert np.intersect1d(one, other).size
+
+
+def test_estimate_leaves_out_hardly_any_similar_pair():
+    parts = 1 << neardup.LOW_BITS
+    least = parts * 0.8 - neardup.DEVIATIONS * (parts * 0.8 * 0.2) ** 0.5
+    missed = sum(math.comb(parts, k) * 0.8**k * 0.2 ** (parts - k) for k in range(math.ceil(least)))
+    assert missed < 1e-5
+    chosen = np.random.default_rng(9)
+    for size in [40, 100, 400, 1000, 3000] * 300:
+        runs = chosen.integers(1 << 63, size=size, dtype=np.uint64)
+        one, other = (np.frombuffer(neardup._low(x), dtype=np.uint8) for x in (runs[: size * 9 // 10], runs[size // 10 :]))
+        assert neardup._maybe_similar(one, other[None, :], 0.8).all()
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     chosen = np.random.default_rng(4)
     centres = chosen.normal(size=(40, 8))
