@@ -8,6 +8,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +186,37 @@ def test_scores_count_tokens_exactly_and_prefer_known_language(spark):
         assert found[i].base_score == pytest.approx(sum(np.log10((trained[t] + 1) / total) for t in parts))
         assert found[i].n_tokens == len(parts) and found[i].train_tokens == trained.total()
     assert found[0].score > -2.0 * 81
+
+
+def _answers(codes, texts, training):
+    """What a chunk of texts is told about its entries, counted in several parts."""
+    class Kept:
+        value = {"codes": codes}
+    chunk = pa.table({"chunk": [0] * len(texts), "text": texts, "training": training})
+    listed = scoring._listed(Kept, 7)(chunk)
+    return pa.concat_tables([scoring._answered(listed.filter(pc.equal(listed["part"], part))) for part in listed["part"].unique()])
+
+
+def test_every_context_has_counts_of_its_own():
+    chosen = random.Random(3)
+    vocabulary = made_up(11, 300).split()
+    codes = scoring.Codes([(b"", 9), *((word.encode(), 5) for word in sorted(set(vocabulary[:200])))], 50)
+    texts = [" ".join(chosen.choices(vocabulary, k=400)) for _ in range(6)]
+    training = [True, True, False, True, True, False]
+    split = [scoring.tokens(text) for text in texts]
+    zeros, ones, bit, letter, owner, place = scoring._bits(codes, split, _answers(codes, texts, training))
+    expected, keys = Counter(), []
+    taken: dict[tuple, list[int]] = {}
+    for b, is_letter, text, at in zip(bit.tolist(), letter.tolist(), owner.tolist(), place.tolist(), strict=True):
+        before = tuple(taken.setdefault((text, at), [])) if not is_letter else None
+        words = [b"", b"", *split[text]]
+        keys.append([(), (words[at + 1],), (words[at], words[at + 1])] if not is_letter else None)
+        if is_letter:
+            continue
+        keys[-1] = [(context, before) for context in keys[-1]]
+        taken[text, at].append(b)
+        if training[text]:
+            expected.update((key, b) for key in keys[-1])
+    for i, key in enumerate(keys):
+        if key is not None:
+            assert [(zeros[k, i], ones[k, i]) for k in range(3)] == [(expected[x, 0], expected[x, 1]) for x in key]
