@@ -5,7 +5,7 @@ A text is a sequence of tokens: its words in lower case and one end. Frequent to
 predicted from counts in three contexts: for tokens nothing, the last word and the last two; for letters the last
 three, the last five and the word so far. A gate, which knows how much each context has seen, picks the weights by
 which the three predictions are added in the logistic domain, and a last table corrects the mix by how often such
-mixes were right. Weights and table start from all training texts and go on learning through long texts, always
+mixes were right. Weights and table start from all training texts and go on learning every few tokens of a text, always
 from what lies before the tokens that they predict. So a text's score is a real probability of the whole text.
 
 Every context that occurs has counts of its own, however many there are. Codes are cut into steps of up to four bits;
@@ -34,7 +34,7 @@ FREQUENT = 1 << 16
 MIN_COUNT = 4
 CONTEXTS = 3
 #: Tokens after which weights go on learning within a text, and bits after which they do while the start is learnt.
-STEP, START_STEP = 2048, 4096
+STEP, START_STEP = 32, 4096
 #: Bytes of text in a chunk, and bytes of text for each part of the entries.
 CHUNK, PART = 1_500_000, 1_000_000
 #: What the weights and the corrections at the start count for, in squared inputs and in bits, against a text's own.

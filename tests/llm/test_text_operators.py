@@ -220,3 +220,10 @@ def test_every_context_has_counts_of_its_own():
     for i, key in enumerate(keys):
         if key is not None:
             assert [(zeros[k, i], ones[k, i]) for k in range(3)] == [(expected[x, 0], expected[x, 1]) for x in key]
+
+
+def test_short_texts_adapt_to_what_they_hold():
+    codes = scoring.Codes([(b"", 50), (b"one", 5000), (b"two", 5000), (b"six", 5000)], 1)
+    texts = ["one two " * 2500, "one one " * 10, "one one " * 400]
+    few, many = scoring._scores(codes, scoring.Start(), [scoring.tokens(x) for x in texts], _answers(codes, texts, [True, False, False]))[1:]
+    assert many / 800 > 0.8 * few / 20  # each token costs less as the text goes on
