@@ -56,18 +56,32 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after toxic documents were withdrawn again.
+    """Documents and tokens by source, language and tokenizer: of all documents, and after later changes.
 
-    All documents are counted and committed as one batch; those labelled toxic leave in a second batch, which only
-    subtracts their counts.
+    All documents are counted and committed as one batch, which is delivered twice and counts once; all_docs and
+    all_tokens are its totals. Then documents that lose repeated lines get revised counts, and those labelled toxic are
+    withdrawn with the counts that they have by then; n_docs and n_tokens are what is left.
     """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
     toxic = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1").select("doc_id")
     counts = stored(rollups.token_counts(docs, tokenizer_path(), "word_bpe_49k"), "token-counts")
     path = shared_folder(spark, "token-totals")
-    rollups.commit(spark, path, "all documents", rollups.inserted(counts))
-    rollups.commit(spark, path, "toxic documents", rollups.deleted(counts.join(toxic, "doc_id", "left_semi")))
-    return rollups.totals(spark, path)
+    for _ in range(2):
+        rollups.commit(spark, path, "all documents", rollups.inserted(counts))
+    first = stored(rollups.totals(spark, path), "first-totals")
+
+    shorter = lines.deduplicated(docs).filter("n_dropped > 0")
+    after = stored(rollups.token_counts(shorter, tokenizer_path(), "word_bpe_49k"), "revised-counts")
+    ids = after.select(F.col("doc_id").alias("revised"))
+    same = F.col("doc_id").eqNullSafe(F.col("revised"))
+    rollups.commit(spark, path, "shorter documents", rollups.revised(counts.join(ids, same, "left_semi"), after))
+    current = counts.join(ids, same, "left_anti").unionByName(after)
+    rollups.commit(spark, path, "toxic documents", rollups.deleted(current.join(toxic, "doc_id", "left_semi")))
+    left = rollups.totals(spark, path).select(*[F.col(name).alias(f"{name}_left") for name in rollups.GROUP], F.col("n_docs").alias("left_docs"), F.col("n_tokens").alias("left_tokens"))
+    groups = [F.col(name).eqNullSafe(F.col(f"{name}_left")) for name in rollups.GROUP]
+    return first.join(left, groups, "left").select(
+        *rollups.GROUP, F.col("n_docs").alias("all_docs"), F.col("n_tokens").alias("all_tokens"),
+        F.coalesce("left_docs", F.lit(0)).alias("n_docs"), F.coalesce("left_tokens", F.lit(0)).alias("n_tokens"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, rollups, scoring, vectors
+from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, queries, rollups, scoring, vectors
 from counterpick.llm.text import shared_folder, words
 
 DOCS = "doc_id long, text string, lang string, source string, slice string"
@@ -227,3 +227,14 @@ def test_short_texts_adapt_to_what_they_hold():
     texts = ["one two " * 2500, "one one " * 10, "one one " * 400]
     few, many = scoring._scores(codes, scoring.Start(), [scoring.tokens(x) for x in texts], _answers(codes, texts, [True, False, False]))[1:]
     assert many / 800 > 0.8 * few / 20  # each token costs less as the text goes on
+
+
+def test_token_totals_count_all_documents_and_what_is_left(spark, tmp_path):
+    line = "the same long line of text"
+    rows = [(1, line, "en", "a"), (2, f"{line}\nown words", "en", "a"), (3, f"{line}\nother words", "en", "a"), (4, "bad", "de", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0), (3, 1), (4, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    encoder = bpe.WordBpe.load(queries.tokenizer_path())
+    n = {text: len(encoder.encode(text)) // 4 for text in [*(row[1] for row in rows), "own words"]}
+    found = {r.source: (r.all_docs, r.all_tokens, r.n_docs, r.n_tokens) for r in queries.token_totals(spark, str(tmp_path)).collect()}
+    assert found == {"a": (3, sum(n[row[1]] for row in rows[:3]), 2, n[line] + n["own words"]), "b": (1, n["bad"], 0, 0)}
