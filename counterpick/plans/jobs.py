@@ -321,9 +321,9 @@ def recommend_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_clean_tables(spark: SparkSession, source_dir: str) -> str:
     """Clean the raw tables and store them in place of those stored before; returns their folder."""
-    for ingest in (ingest_catalog, ingest_rosters, ingest_type_chart, ingest_cohort_membership):
-        ingest(spark, source_dir)
-    return store_root(spark, source_dir)
+    root = store_root(spark, source_dir)
+    _recommender(spark, source_dir).materialized(root)
+    return root
 
 
 def recommend_from_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,10 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpick.operators import catalog, cohorts, counters, matrix, reports, requests, rosters, selection
-from counterpick.sources.tables import RawTables, kept, store_table, stored_table
+from counterpick.sources.tables import RawTables, kept, publish_together, store_table, stored_together, write_version
 
-#: The clean inputs and the names of their stored tables.
-CLEAN_TABLES = {"clean_catalog": "clean_catalog", "roster": "roster", "matrix": "type_matrix", "membership": "membership"}
+#: The stored clean inputs and the names of their tables.
+CLEAN_TABLES = {"clean_catalog": "clean_catalog", "roster": "roster", "roster_counts": "roster_counts",
+                "matrix": "type_matrix", "membership": "membership"}
 #: Stages that are built on the final teams.
 AFTER_TEAMS = ("teams_full", "teams", "team_names", "first_teams", "alternatives", "ranked_alternatives", "scenario_states", "rejects", "answers")
 
@@ -51,12 +52,12 @@ class Recommender:
 
     @classmethod
     def from_store(cls, spark: SparkSession, source_dir: str, root: str) -> "Recommender":
-        """A recommender over the clean tables stored under `root`.
+        """A recommender over the clean tables last stored together under `root`.
 
         Only the requests and the list of games are read from `source_dir`.
         """
-        stored = {name: stored_table(spark, f"{root}/{table}") for name, table in CLEAN_TABLES.items()}
-        return cls(RawTables(spark, source_dir), stored)
+        tables = stored_together(spark, root)
+        return cls(RawTables(spark, source_dir), {name: tables[table] for name, table in CLEAN_TABLES.items()})
 
     @property
     def request_log(self) -> DataFrame:
@@ -89,7 +90,7 @@ class Recommender:
     def label_members(self) -> DataFrame:
         """(label, member, n): all that matching and threats need of the rosters."""
         counts = self.stored.get("roster_counts", self.__dict__.get("roster_counts"))
-        return rosters.label_members(counts) if counts is not None else kept(rosters.label_members(self.roster_rows))
+        return kept(rosters.label_members(counts if counts is not None else self.roster_rows))
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -259,22 +260,29 @@ class Recommender:
 
     # ---- materialization ------------------------------------------------
     def materialized(self, root: str) -> "Recommender":
-        """Write the clean inputs under `root` and return a recommender that reads them back."""
+        """Write the clean inputs under `root` and return a recommender that reads them back.
+
+        Readers of earlier versions see the new ones only when all are complete.
+        """
+        versions: dict[str, str] = {}
+        stored: dict[str, DataFrame] = {}
+
+        def store(name: str, df: DataFrame) -> None:
+            table = CLEAN_TABLES[name]
+            versions[table] = write_version(df, f"{root}/{table}")
+            stored[name] = self.raw.spark.read.schema(df.schema).parquet(versions[table])
+
         # Stages not computed yet are written once, straight to their named tables.
         clean = self.__dict__.get("clean_catalog")
         if clean is None:
             clean = catalog.clean_catalog(self.raw.creature_catalog, self.raw.special_flags, keep=False)
-        roster = store_table(self.roster_rows, f"{root}/roster")
+        store("clean_catalog", clean)
+        store("roster", self.roster_rows)
         counts = self.__dict__.get("roster_counts")
-        if counts is None:
-            counts = rosters.roster_counts(roster)
-        stored = {
-            "clean_catalog": store_table(clean, f"{root}/clean_catalog"),
-            "roster": roster,
-            "roster_counts": store_table(counts, f"{root}/roster_counts"),
-            "matrix": store_table(self.matrix, f"{root}/type_matrix"),
-            "membership": store_table(self.membership, f"{root}/membership"),
-        }
+        store("roster_counts", counts if counts is not None else rosters.roster_counts(stored["roster"]))
+        store("matrix", self.matrix)
+        store("membership", self.membership)
+        publish_together(self.raw.spark, versions, root)
         return Recommender(self.raw, stored, self.requests)
 
     def with_teams(self, root: str) -> "Recommender":

@@ -8,7 +8,6 @@ columns and pushes filters into the scan for every job built on top.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import time
 import uuid
@@ -73,6 +72,13 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full name of `path` with its file system, the same from every working directory unless it is relative."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def store_root(spark: SparkSession, source_dir: str) -> str:
     """Folder of the named tables of one input folder, the same in every session.
 
@@ -80,19 +86,39 @@ def store_root(spark: SparkSession, source_dir: str) -> str:
     folders, so that later sessions find and replace them.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or workspace(spark).rsplit("/", 1)[0]
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, source_dir).encode()).hexdigest()[:12]
     return f"{shared.rstrip('/')}/counterpick-tables/{tag}"
 
 
+def write_version(df: DataFrame, path: str) -> str:
+    """Write `df` as the next version of the named table at `path` and return the folder of that version."""
+    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Make `df` the current version of the named table at `path` and return a scan of that version.
 
     The version before stays until its replacement is complete, and beyond: running readers keep their files,
     and whoever owns the folder decides when old versions go.
     """
-    version = f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+
+
+def publish_together(spark: SparkSession, versions: dict[str, str], root: str) -> None:
+    """Make complete versions of several named tables under `root` current at one moment.
+
+    They are listed in a table of its own, written in one piece; `stored_together` reads only what it lists.
+    """
+    listed = spark.createDataFrame(list(versions.items()), "name string, version string")
+    store_table(listed.coalesce(1), f"{root}/together")
+
+
+def stored_together(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that were last published together under `root`, by name."""
+    listed = stored_table(spark, f"{root}/together").collect()  # one row per named table
+    return {row["name"]: spark.read.parquet(row["version"]) for row in listed}
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pytest
 
@@ -23,13 +22,23 @@ def test_newest_complete_version_counts(spark, tmp_path):
     assert stored_table(spark.newSession(), path).count() == 5
 
 
-def test_answers_come_from_the_stored_tables(spark, data_dir, tmp_path):
-    source = tmp_path / "raw"
-    shutil.copytree(os.path.join(data_dir, "sf0.001"), source)
-    expected = jobs.recommend_teams(spark, str(source)).collect()
-    root = jobs.store_clean_tables(spark, str(source))
-    assert root == store_root(spark.newSession(), str(source))
-    for raw in ("creature_catalog", "trainer_rosters", "cohort_pages", "type_chart", "special_flags", "label_aliases"):
-        (source / f"{raw}.parquet").rename(source / f"{raw}.gone")
-    answered = Recommender.from_store(spark, str(source), root).teams.collect()
-    assert len(answered) > 0 and sorted(map(str, answered)) == sorted(map(str, expected))
+def test_answers_come_from_the_stored_tables(spark, data_dir, tmp_path, monkeypatch):
+    source = os.path.join(data_dir, "sf0.001")
+    expected = sorted(map(str, jobs.recommend_teams(spark, source).collect()))
+    root = jobs.store_clean_tables(spark, source)
+    monkeypatch.chdir(tmp_path)
+    assert root == store_root(spark.newSession(), source)  # found again from another working directory
+    later = tmp_path / "later"  # a later session has the requests and the list of games, but no raw tables
+    later.mkdir()
+    for name in ("team_requests", "game_cohorts"):
+        (later / f"{name}.parquet").symlink_to(os.path.join(source, f"{name}.parquet"))
+    store_table(spark.createDataFrame([], "entity_id long"), f"{root}/clean_catalog")  # a replacement that stopped half way
+    answered = Recommender.from_store(spark, str(later), root).teams.collect()
+    assert len(answered) > 0 and sorted(map(str, answered)) == expected
+
+
+def test_folders_have_one_name_from_every_working_directory(spark, tmp_path, monkeypatch):
+    remote = "file:///data/recommender"
+    names = {store_root(spark, remote), store_root(spark, "/data/recommender")}
+    monkeypatch.chdir(tmp_path)
+    assert names == {store_root(spark, remote)}
