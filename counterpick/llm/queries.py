@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.llm import bpe, chat, html, lines, mixing, neardup, quality, rollups, scoring, vectors
+from counterpick.llm import bpe, chat, html, lines, manifest, mixing, neardup, quality, repeats, rollups, scoring, vectors, warc
 from counterpick.llm.text import shared_folder, stored, words
 
 
@@ -129,3 +129,46 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
     return scoring.scored(docs, training).withColumn("held_out", ~F.col("training")).drop("training")
+
+
+def manifest_digests(docs: DataFrame) -> DataFrame:
+    """The leaf, tree and proof of every document, and whether it still fits the root with the text of `found_text`.
+
+    `found_text` is what was found of a document where `checked` is true; others are checked as they are.
+    """
+    rows = manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"],
+                             edits={"text": F.col("found_text")}, edited=F.col("checked"))
+    folded = F.coalesce(F.try_element_at("version", F.lit(-1)), "edited_leaf", "leaf")
+    return rows.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                       folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the longest one, and digests of all and of the collapsed text."""
+    found = repeats.periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    best = found.select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("best"),
+                        F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "").alias("listed"), "collapsed")
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return best.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(length * 1000 / period).alias("exponent_milli"), F.sha2("listed", 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read back what each became: a response with its payload, or a revisit of one.
+
+    Length and digest of responses are taken from the payloads read; those of revisits stand in their headers, and
+    nothing else is unpacked for them.
+    """
+    path = shared_folder(spark, "web-archive")
+    warc.write(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    responses = warc.read(spark, path, ["record_id", "record_type", "payload"]).filter("record_type = 'response'").select(
+        "record_id", "record_type", F.lit(None).cast("string").alias("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.base32(F.sha1("payload")).alias("payload_digest"))
+    revisits = warc.read(spark, path, ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]).filter(
+        "record_type = 'revisit'")
+    return responses.unionByName(revisits).select(
+        warc.id_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.id_of(F.col("refers_to")).alias("refers_to"))
