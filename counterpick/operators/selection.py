@@ -13,7 +13,7 @@ context, gives the same team as walking every candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterpick.operators.ranking import rank_within, top_rows
@@ -272,3 +272,45 @@ def counter_coverage(counters: DataFrame, cands: DataFrame) -> DataFrame:
         F.col("best.name").alias("best_name"),
         F.col("best.score").alias("best_score"),
     )
+
+
+def _ways(acc: Column, x: Column) -> Column:
+    """Every way to give the team and one more member a counter each; none if the member cannot join."""
+    def with_free(way: Column) -> Column:
+        free = F.filter(x["carried"], lambda c: ~F.array_contains(way, c))
+        return F.transform(free, lambda c: F.array_append(way, c))
+
+    return F.flatten(F.transform(acc["ways"], with_free))
+
+
+def best_teams(ranked: DataFrame, counters: DataFrame, greedy: DataFrame) -> DataFrame:
+    """Per context, the strongest of the largest teams in which each member has a counter category of its own.
+
+    `ranked` holds the candidates with their `cand_rank`, `greedy` the context's greedy team. Candidates join by rank
+    whenever all members can still be given a counter each, which a list of all ways to hand out counters tells (at most
+    two for each member before). Sets that can be served like this form a matroid, so taking the best that fits gives
+    the most members, then the highest total, then the first ranks. As in the greedy pick, the first `TEAM_SIZE`
+    carriers of a counter are enough: a later one could be exchanged for one of them.
+    """
+    columns = ["cand_rank", "entity_id", "name", "cat1", "cat2", "score"]
+    carriers = _carriers(ranked.join(counter_sets(counters), "context"))
+    carried = F.array_distinct(F.filter(F.array("cat1", "cat2"), lambda c: F.array_contains("counters", c)))
+    pool = (
+        top_rows(carriers, ["context", "category"], [F.asc("cand_rank")], TEAM_SIZE, "_k")
+        .select("context", F.struct(*columns, carried.alias("carried")).alias("c")).distinct()
+        .groupBy("context").agg(F.array_sort(F.collect_list("c")).alias("cands"))
+    )
+    no_team = F.filter("cands", lambda _: F.lit(False))
+    start = F.struct(F.expr("array(cast(array() as array<string>))").alias("ways"), no_team.alias("team"))
+
+    def joined(acc: Column, x: Column) -> Column:
+        ways = _ways(acc, x)
+        return F.when(F.size(ways) > 0, F.struct(ways.alias("ways"), F.array_append(acc["team"], x).alias("team"))).otherwise(acc)
+
+    best = pool.select("context", F.aggregate("cands", start, joined).alias("best"))
+    members = best.select("context", F.posexplode("best.team").alias("at", "m"), F.col("best.ways")[0].alias("way"))
+    totals = best.select("context", F.aggregate("best.team", F.lit(0).cast("bigint"), lambda t, m: t + m["score"]).alias("total")).join(
+        greedy.groupBy("context").agg(F.sum("score").alias("greedy_total")), "context")
+    return members.join(totals, "context").select(
+        "context", (F.col("at") + 1).cast("int").alias("slot"), *[f"m.{c}" for c in columns],
+        F.element_at("way", F.col("at") + 1).alias("claimed"), (F.col("total") - F.col("greedy_total")).alias("lead"))

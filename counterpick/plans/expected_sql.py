@@ -791,6 +791,66 @@ what_if_target AS (
 )""",
 )
 
+MEMBERSHIP_AS_OF_REQUEST_SQL = _with(
+    PAGES + "," + CONTEXTS,
+    """
+SELECT a.request_id, c.cohort,
+       (SELECT max((p.fetched_at, p.page_id)) FROM pages p
+        WHERE p.usable AND p.cohort = c.cohort AND p.fetched_at <= a.requested_at)[2] AS page_id,
+       (SELECT max(p.fetched_at) FROM pages p
+        WHERE p.usable AND p.cohort = c.cohort AND p.fetched_at <= a.requested_at) AS fetched_at,
+       (SELECT count(*) FROM first_seen f WHERE f.cohort = c.cohort AND f.seen_at <= a.requested_at) AS n_members
+FROM (SELECT DISTINCT request_id, game, requested_at FROM team_requests) a
+JOIN contexts c ON c.context = a.game AND c.cohort > 0
+""",
+    """
+first_seen AS (
+  SELECT e.cohort, e.entity_id, min(p.fetched_at) AS seen_at
+  FROM element_rows e JOIN pages p ON p.page_id = e.page_id WHERE e.entity_id IS NOT NULL GROUP BY ALL
+)""",
+)
+
+UNDOMINATED_CREATURES_SQL = _with(
+    SCOPED,
+    """
+SELECT c.* FROM creatures c WHERE NOT EXISTS (
+  SELECT 1 FROM creatures d WHERE d.cohort = c.cohort
+    AND d.hp >= c.hp AND d.attack >= c.attack AND d.defense >= c.defense
+    AND d.sp_atk >= c.sp_atk AND d.sp_def >= c.sp_def AND d.speed >= c.speed
+    AND d.hp + d.attack + d.defense + d.sp_atk + d.sp_def + d.speed > c.hp + c.attack + c.defense + c.sp_atk + c.sp_def + c.speed)
+""",
+    """
+creatures AS (
+  SELECT DISTINCT s.cohort, s.entity_id, s.name, r.hp, r.attack, r.defense, r.sp_atk, r.sp_def, r.speed
+  FROM scoped s JOIN creature_catalog r ON r.index_no = s.entity_id AND r.name = s.name
+)""",
+)
+
+CORRECT_ROSTER_NAMES_SQL = _with(
+    CLEAN + "," + CONTEXTS + "," + ROSTER,
+    """
+SELECT u.member, u.n_rows, CAST(n.distance AS INTEGER) AS distance, coalesce(n.n_nearest, 0) AS n_nearest,
+       CASE WHEN n.n_nearest = 1 THEN n.name END AS match_name
+FROM unmatched u LEFT JOIN nearest n ON n.member = u.member
+""",
+    """
+names AS (SELECT DISTINCT name, trim(regexp_replace(lower(strip_accents(name)), '\\s+', ' ', 'g')) AS plain FROM clean),
+unmatched AS (
+  SELECT member, trim(regexp_replace(lower(strip_accents(member)), '\\s+', ' ', 'g')) AS plain, count(*) AS n_rows
+  FROM roster WHERE member NOT IN (SELECT name FROM names) GROUP BY member
+  HAVING plain = '' OR plain NOT IN (SELECT plain FROM names)
+),
+near AS (
+  SELECT u.member, n.name, levenshtein(u.plain, n.plain) AS distance
+  FROM unmatched u JOIN names n ON abs(length(u.plain) - length(n.plain)) <= 2 AND u.plain <> '' AND n.plain <> ''
+  WHERE levenshtein(u.plain, n.plain) <= 2
+),
+nearest AS (
+  SELECT member, distance, count(*) AS n_nearest, min(name) AS name FROM near
+  WHERE (member, distance) IN (SELECT (member, min(distance)) FROM near GROUP BY member) GROUP BY ALL
+)""",
+)
+
 THREAT_COVERAGE_SQL = _with(
     _PIPE,
     """
@@ -887,6 +947,9 @@ QUERIES: dict[str, str] = {
     name: sql
     for name, sql in {
         "ingest_catalog": INGEST_CATALOG_SQL,
+        "membership_as_of_request": MEMBERSHIP_AS_OF_REQUEST_SQL,
+        "correct_roster_names": CORRECT_ROSTER_NAMES_SQL,
+        "undominated_creatures": UNDOMINATED_CREATURES_SQL,
         "catalog_cleaning_counts": CATALOG_CLEANING_COUNTS_SQL,
         "family_sizes": FAMILY_SIZES_SQL,
         "drop_variants": DROP_VARIANTS_SQL,

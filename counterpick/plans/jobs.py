@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.operators import catalog, cohorts, evolutions, matrix, opponents, reports, requests, rosters, selection
+from counterpick.operators import (catalog, cohorts, evolutions, history, matrix, opponents, reports, requests, rosters, selection,
+                                   skyline, spelling)
 from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, store_root, store_table
 
+STATS = ["hp", "attack", "defense", "sp_atk", "sp_def", "speed"]
+
 
 def _recommender(spark: SparkSession, source_dir: str) -> Recommender:
     return Recommender.from_folder(spark, source_dir)
@@ -201,6 +204,12 @@ def link_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return opponents.linked_names(p.label_members, p.clean_catalog)
 
 
+def correct_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog name that each misspelt roster name means, up to two edits away."""
+    p = _recommender(spark, source_dir)
+    return spelling.nearest_names(p.label_members, p.clean_catalog)
+
+
 def approx_distinct_opponent_names(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return p.spelled(rosters.approx_distinct_members(p.matched))
@@ -213,10 +222,24 @@ def scope_to_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoped.select("cohort", "entity_id", "name", "cat1", "cat2", "score", "legendary", "mythical")
 
 
+def undominated_creatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort, the creatures that no other one equals or beats in all six stats while beating it in one."""
+    p = _recommender(spark, source_dir)
+    names = p.scoped.select("cohort", "entity_id", "name").distinct()
+    rows = p.raw.creature_catalog.select(F.col("index_no").alias("entity_id"), "name", *STATS).distinct()
+    return skyline.undominated(names.join(rows, ["entity_id", "name"]), "cohort", STATS).select("cohort", "entity_id", "name", *STATS)
+
+
 def cohort_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.category_mix(_recommender(spark, source_dir).scoped)
 
 
+def membership_as_of_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the stored pages told of a cohort when each request was asked."""
+    p = _recommender(spark, source_dir)
+    return history.membership_as_of(p.raw.team_requests, p.contexts, p.raw.cohort_pages)
+
+
 def starter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     return _recommender(spark, source_dir).starter_options
 
@@ -252,6 +275,12 @@ def select_diverse(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.spelled(p.greedy)
 
 
+def best_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game, the strongest team in which each member answers a counter of its own, and its lead over the greedy one."""
+    p = _recommender(spark, source_dir)
+    return p.spelled(selection.best_teams(selection.ranked_candidates(p.candidates), p.counters, p.greedy))
+
+
 def counter_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return p.spelled(selection.counter_coverage(p.counters, p.candidates))
