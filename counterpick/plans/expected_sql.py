@@ -826,6 +826,28 @@ creatures AS (
 )""",
 )
 
+SIMILAR_OPPONENTS_SQL = _with(
+    CONTEXTS + "," + ROSTER,
+    """
+SELECT label, opponent, near_rank, near_label, near_opponent, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY label, opponent ORDER BY similarity DESC, near_label, near_opponent) AS near_rank
+  FROM alike)
+WHERE near_rank <= 3
+""",
+    """
+held AS (SELECT label, opponent, member, count(*) AS n FROM roster WHERE member <> '' GROUP BY ALL),
+sizes AS (SELECT label, opponent, sum(n) AS size FROM held GROUP BY ALL),
+shared AS (
+  SELECT a.label, a.opponent, b.label AS near_label, b.opponent AS near_opponent, sum(least(a.n, b.n)) AS common
+  FROM held a JOIN held b ON b.member = a.member AND (b.label <> a.label OR b.opponent <> a.opponent) GROUP BY ALL
+),
+alike AS (
+  SELECT s.*, s.common / (a.size + b.size - s.common) AS similarity
+  FROM shared s JOIN sizes a ON a.label = s.label AND a.opponent = s.opponent
+  JOIN sizes b ON b.label = s.near_label AND b.opponent = s.near_opponent
+)""",
+)
+
 CORRECT_ROSTER_NAMES_SQL = _with(
     CLEAN + "," + CONTEXTS + "," + ROSTER,
     """
@@ -949,6 +971,7 @@ QUERIES: dict[str, str] = {
         "ingest_catalog": INGEST_CATALOG_SQL,
         "membership_as_of_request": MEMBERSHIP_AS_OF_REQUEST_SQL,
         "correct_roster_names": CORRECT_ROSTER_NAMES_SQL,
+        "similar_opponents": SIMILAR_OPPONENTS_SQL,
         "undominated_creatures": UNDOMINATED_CREATURES_SQL,
         "catalog_cleaning_counts": CATALOG_CLEANING_COUNTS_SQL,
         "family_sizes": FAMILY_SIZES_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterpick.operators import (catalog, cohorts, evolutions, history, matrix, opponents, reports, requests, rosters, selection,
-                                   skyline, spelling)
+                                   similarity, skyline, spelling)
 from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, store_root, store_table
 
@@ -204,6 +204,11 @@ def link_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return opponents.linked_names(p.label_members, p.clean_catalog)
 
 
+def similar_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each opponent, the three others with the most similar creatures."""
+    return similarity.similar_opponents(_recommender(spark, source_dir).roster_counts)
+
+
 def correct_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog name that each misspelt roster name means, up to two edits away."""
     p = _recommender(spark, source_dir)

@@ -121,15 +121,19 @@ def stored_together(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {row["name"]: spark.read.parquet(row["version"]) for row in listed}
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` that hold a completely written table, in order."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getParent().getName() for found in fs.globStatus(markers) or [])
+
+
 def stored_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of the named table at `path`."""
-    jvm = spark.sparkContext._jvm
-    markers = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
-    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    complete = sorted(found.getPath().getParent().toString() for found in fs.globStatus(markers) or [])
-    if not complete:
+    versions = [name for name in complete_folders(spark, path) if name.startswith("version=")]
+    if not versions:
         raise FileNotFoundError(f"no table has been stored at {path}")
-    return spark.read.parquet(complete[-1])
+    return spark.read.parquet(f"{path}/{versions[-1]}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

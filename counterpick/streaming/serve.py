@@ -8,20 +8,26 @@ over the clean tables, and appends the answers. The append commits
 atomically, and the anti-join makes a replayed batch a no-op, so stops,
 restarts and lost executors neither lose nor repeat an answer.
 
-The clean catalog, roster counts, matrix and membership are written once
-when the stream starts and every batch reads them back.
+Answers are filed by the day of asking. Copies of a request were asked on the
+same day, so a batch reads only the answers of its own days, however long the
+history is.
+
+The clean catalog, roster counts, matrix and membership are stored when the
+stream starts for the first time; every batch and every restart reads them back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
+from counterpick import functions as fx
 from counterpick.operators import requests
 from counterpick.plans.recommender import Recommender
 from counterpick.sources import schemas
-from counterpick.sources.tables import RawTables, table_exists
+from counterpick.sources.tables import RawTables, complete_folders, table_exists
 
 
 def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -37,18 +43,21 @@ def answer_batch(recommender: Recommender, batch: DataFrame, output_path: str) -
     """Answer the requests of one batch that the answers table does not hold yet."""
     spark = batch.sparkSession
     fresh = requests.dedupe(batch).drop("copies")
+    day = fx.utc_date(F.col("requested_at"))
     if table_exists(spark, output_path):
-        done = spark.read.schema(_answer_schema(spark)).parquet(output_path).select("request_id")
+        days = [row["day"] for row in fresh.select(day.alias("day")).distinct().collect()]  # a batch spans few days
+        done = spark.read.schema(_answer_schema()).parquet(output_path).filter(F.col("day").isin(days)).select("request_id")
         fresh = fresh.join(done, "request_id", "left_anti")
     p = recommender.for_requests(fresh)
-    p.answers.write.mode("append").parquet(output_path)
+    p.answers.withColumn("day", day).write.mode("append").partitionBy("day").parquet(output_path)
 
 
-def _answer_schema(spark: SparkSession) -> StructType:
+def _answer_schema() -> StructType:
     base = {f.name: f for f in schemas.TEAM_REQUESTS.fields}
     return StructType(
         [base["request_id"], base["session_id"], base["requested_at"], base["game"], base["starter_name"],
-         StructField("status", StringType(), True), StructField("names", ArrayType(StringType(), True), True)]
+         StructField("status", StringType(), True), StructField("names", ArrayType(StringType(), True), True),
+         StructField("day", DateType(), True)]
     )
 
 
@@ -60,11 +69,15 @@ def start_serving(
     checkpoint_path: str,
     tables_root: str,
     available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Start the serving stream; `tables_root` receives the clean tables it answers from."""
-    recommender = Recommender(RawTables(spark, source_dir)).materialized(tables_root)
+    """Start the serving stream; `tables_root` holds the clean tables it answers from, or receives them."""
+    if complete_folders(spark, f"{tables_root}/together"):
+        recommender = Recommender.from_store(spark, source_dir, tables_root)
+    else:
+        recommender = Recommender(RawTables(spark, source_dir)).materialized(tables_root)
     writer = (
-        request_stream(spark, landing_dir)
+        request_stream(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(lambda batch, _id: answer_batch(recommender, batch, output_path))
         .option("checkpointLocation", checkpoint_path)
     )
@@ -74,4 +87,4 @@ def start_serving(
 
 def served(spark: SparkSession, output_path: str) -> DataFrame:
     """The answers written so far."""
-    return spark.read.schema(_answer_schema(spark)).parquet(output_path)
+    return spark.read.schema(_answer_schema()).parquet(output_path).drop("day")
