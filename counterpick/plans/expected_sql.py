@@ -848,6 +848,40 @@ alike AS (
 )""",
 )
 
+EVOLUTION_LOOPS_SQL = """
+WITH RECURSIVE steps AS (
+  SELECT DISTINCT index_no AS a, evolves_to AS b FROM evolutions WHERE evolves_to <> index_no
+),
+reach AS (SELECT a, b FROM steps UNION SELECT r.a, s.b FROM reach r JOIN steps s ON s.a = r.b),
+looped AS (
+  SELECT x.a AS family, min(x.b) AS loop_id FROM reach x JOIN reach y ON y.a = x.b AND y.b = x.a GROUP BY x.a
+),
+finished AS (SELECT DISTINCT a AS family FROM reach WHERE b NOT IN (SELECT a FROM steps))
+SELECT loop_id, list(family ORDER BY family) AS families,
+       (SELECT count(*) FROM steps s JOIN looped i ON i.family = s.a AND i.loop_id = l.loop_id
+        WHERE s.b NOT IN (SELECT family FROM looped o WHERE o.loop_id = l.loop_id)) AS n_exits,
+       (SELECT count(*) FROM reach r WHERE r.b = l.loop_id AND r.a NOT IN (SELECT family FROM finished)
+          AND r.a NOT IN (SELECT family FROM looped o WHERE o.loop_id = l.loop_id)) AS n_stuck
+FROM looped l GROUP BY loop_id
+"""
+
+REQUEST_BURSTS_SQL = """
+WITH hourly AS (
+  SELECT game, epoch(requested_at)::BIGINT // 3600 AS hour_no, count(DISTINCT request_id) AS n FROM team_requests GROUP BY ALL
+),
+begun AS (SELECT game, min(hour_no) AS first_hour FROM hourly GROUP BY game),
+busy AS (
+  SELECT h.* FROM hourly h JOIN begun f ON f.game IS NOT DISTINCT FROM h.game WHERE h.hour_no - f.first_hour >= 168 AND h.n > 3
+),
+judged AS (
+  SELECT b.game, b.hour_no, b.n, median(coalesce(e.n, 0)) AS baseline
+  FROM (SELECT *, unnest(range(hour_no - 168, hour_no)) AS earlier FROM busy) b
+  LEFT JOIN hourly e ON e.hour_no = b.earlier AND e.game IS NOT DISTINCT FROM b.game
+  GROUP BY ALL
+)
+SELECT game, to_timestamp(hour_no * 3600) AS hour, n AS n_requests, baseline FROM judged WHERE n > 3 * greatest(baseline, 1)
+"""
+
 CORRECT_ROSTER_NAMES_SQL = _with(
     CLEAN + "," + CONTEXTS + "," + ROSTER,
     """
@@ -971,6 +1005,8 @@ QUERIES: dict[str, str] = {
         "ingest_catalog": INGEST_CATALOG_SQL,
         "membership_as_of_request": MEMBERSHIP_AS_OF_REQUEST_SQL,
         "correct_roster_names": CORRECT_ROSTER_NAMES_SQL,
+        "evolution_loops": EVOLUTION_LOOPS_SQL,
+        "request_bursts": REQUEST_BURSTS_SQL,
         "similar_opponents": SIMILAR_OPPONENTS_SQL,
         "undominated_creatures": UNDOMINATED_CREATURES_SQL,
         "catalog_cleaning_counts": CATALOG_CLEANING_COUNTS_SQL,

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.operators import (catalog, cohorts, evolutions, history, matrix, opponents, reports, requests, rosters, selection,
-                                   similarity, skyline, spelling)
+from counterpick.operators import (catalog, cohorts, evolutions, history, loops, matrix, opponents, reports, requests, rosters,
+                                   selection, similarity, skyline, spelling, traffic)
 from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, store_root, store_table
 
@@ -259,6 +259,11 @@ def evolution_final_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return evolutions.final_forms(p.raw.evolutions, p.scoped, p.starter_options)
 
 
+def evolution_loops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loops among evolution steps, which leave families without a final form."""
+    return loops.loop_report(_raw(spark, source_dir).evolutions)
+
+
 def lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return cohorts.lookup_by_name(p.raw.team_requests, p.contexts, p.scoped)
@@ -443,3 +448,14 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.approx_distinct_sessions(_raw(spark, source_dir).team_requests)
+
+
+def request_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours in which a game was asked for far more than usual."""
+    return traffic.request_bursts(_raw(spark, source_dir).team_requests)
+
+
+def distinct_sessions_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of each day's sessions and answer every range of days from the summaries."""
+    daily = store_table(traffic.daily_sessions(_raw(spark, source_dir).team_requests), f"{store_root(spark, source_dir)}/daily_sessions")
+    return traffic.sessions_by_range(daily)

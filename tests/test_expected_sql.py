@@ -21,7 +21,8 @@ def test_matches_expected_sql_on_smallest_scale(spark, data_dir, name):
 ODD = ["ingest_catalog", "ingest_cohort_membership", "membership_rejects", "ingest_rosters", "split_members",
        "ingest_type_chart", "lookup_by_name", "select_diverse", "recommend_teams", "recommend_alternatives",
        "serve_requests", "attach_assets", "final_form", "dedupe_requests", "match_context",
-       "rank_threats", "hardest_opponents", "evolution_final_form", "alternatives_summary"]
+       "rank_threats", "hardest_opponents", "evolution_final_form", "alternatives_summary",
+       "membership_as_of_request", "undominated_creatures", "similar_opponents", "evolution_loops", "request_bursts"]
 
 
 @pytest.mark.parametrize("name", ODD)
