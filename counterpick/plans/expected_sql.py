@@ -867,7 +867,7 @@ FROM looped l GROUP BY loop_id
 
 REQUEST_BURSTS_SQL = """
 WITH hourly AS (
-  SELECT game, epoch(requested_at)::BIGINT // 3600 AS hour_no, count(DISTINCT request_id) AS n FROM team_requests GROUP BY ALL
+  SELECT game, CAST(floor(epoch(requested_at) / 3600) AS BIGINT) AS hour_no, count(DISTINCT request_id) AS n FROM team_requests GROUP BY ALL
 ),
 begun AS (SELECT game, min(hour_no) AS first_hour FROM hourly GROUP BY game),
 busy AS (
