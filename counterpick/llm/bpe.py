@@ -150,10 +150,19 @@ class WordBpe:
         parts = self.special_split.split(text)
         return b"".join(int(self.special[p]).to_bytes(4, "little") if p in self.special else self._plain(p) for p in parts)
 
+    def n_tokens(self, text: str) -> int:
+        """How many ids `encode` gives. No word reaches over a line's end, so counts of lines add up to that of a text."""
+        if "<|" in text:
+            return len(self.encode(text)) // 4
+        return sum(map(len, self._words(text))) // 4
+
     def _plain(self, text: str) -> bytes:
+        return b"".join(self._words(text))
+
+    def _words(self, text: str) -> Iterator[bytes]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
-        return b"".join(map(self.memory.__getitem__, _split(_lower(text))))
+        return map(self.memory.__getitem__, _split(_lower(text)))
 
     def decode(self, ids: bytes) -> str:
         """The arcs' labels, set apart by spaces as the vocabulary has no other rule for joining them."""

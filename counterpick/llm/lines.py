@@ -114,6 +114,15 @@ def _keep_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     return pd.Series([keep(*x) for x in zip(text, bitmap, strict=True)], dtype=object)
 
 
+@F.pandas_udf(StringType())
+def _lost_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
+    def lost(whole: str, packed: bytes) -> str:
+        bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), dtype=np.uint8)).tolist()
+        return "\n".join(line for line, bit in zip(whole.split("\n"), bits, strict=False) if not bit)
+
+    return pd.Series([lost(*x) for x in zip(text, bitmap, strict=True)], dtype=object)
+
+
 def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """(doc, n_dropped, bitmap) of each document that loses lines."""
@@ -143,3 +152,12 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return joined.select(
         *others, F.coalesce(changed, whole).alias(text), F.size(text_lines(whole)).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+
+
+def removed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_KEY_CHARS) -> DataFrame:
+    """The documents that lose lines, with only these lines as their text."""
+    bitmaps = keep_bitmaps(docs, doc_id, text, min_chars)
+    joined = docs.select(F.struct("*").alias("row")).join(
+        bitmaps, F.coalesce(F.col("row")[doc_id].cast("long"), F.lit(_LAST_ID)) == F.col("doc"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != text]
+    return joined.select(*others, _lost_lines(F.coalesce(F.col("row")[text], F.lit("")), "bitmap").alias(text))

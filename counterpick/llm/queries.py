@@ -70,12 +70,14 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
         rollups.commit(spark, path, "all documents", rollups.inserted(counts))
     first = stored(rollups.totals(spark, path), "first-totals")
 
-    shorter = lines.deduplicated(docs).filter("n_dropped > 0")
-    after = stored(rollups.token_counts(shorter, tokenizer_path(), "word_bpe_49k"), "revised-counts")
-    ids = after.select(F.col("doc_id").alias("revised"))
-    same = F.col("doc_id").eqNullSafe(F.col("revised"))
-    rollups.commit(spark, path, "shorter documents", rollups.revised(counts.join(ids, same, "left_semi"), after))
-    current = counts.join(ids, same, "left_anti").unionByName(after)
+    # Counts of lines add up to that of a text, so only the lines that go are counted anew.
+    lost = stored(rollups.token_counts(lines.removed(docs), tokenizer_path(), "word_bpe_49k"), "lost-tokens").groupBy(
+        F.col("doc_id").alias("shorter")).agg(F.max("n_tokens").alias("n_lost"))  # repeated rows lose the same lines
+    both = stored(counts.join(lost, F.col("doc_id").eqNullSafe(F.col("shorter")), "left").withColumn(
+        "n_left", F.col("n_tokens") - F.coalesce("n_lost", F.lit(0))), "revised-counts")
+    changed = both.filter("n_lost is not null")
+    current = both.withColumn("n_tokens", F.col("n_left"))
+    rollups.commit(spark, path, "shorter documents", rollups.revised(changed, changed.withColumn("n_tokens", F.col("n_left"))))
     rollups.commit(spark, path, "toxic documents", rollups.deleted(current.join(toxic, "doc_id", "left_semi")))
     left = rollups.totals(spark, path).select(*[F.col(name).alias(f"{name}_left") for name in rollups.GROUP], F.col("n_docs").alias("left_docs"), F.col("n_tokens").alias("left_tokens"))
     groups = [F.col(name).eqNullSafe(F.col(f"{name}_left")) for name in rollups.GROUP]

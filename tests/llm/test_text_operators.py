@@ -238,3 +238,21 @@ def test_token_totals_count_all_documents_and_what_is_left(spark, tmp_path):
     n = {text: len(encoder.encode(text)) // 4 for text in [*(row[1] for row in rows), "own words"]}
     found = {r.source: (r.all_docs, r.all_tokens, r.n_docs, r.n_tokens) for r in queries.token_totals(spark, str(tmp_path)).collect()}
     assert found == {"a": (3, sum(n[row[1]] for row in rows[:3]), 2, n[line] + n["own words"]), "b": (1, n["bad"], 0, 0)}
+
+
+def test_token_counts_of_lines_add_up(spark):
+    pick = random.Random(12)
+    encoder = bpe.WordBpe.load(queries.tokenizer_path())
+    for _ in range(2000):
+        text = "".join(pick.choices(["a", "Word", " ", "\n", "\r", "\u0301", "e", "Σ", "\x1c", "<|", "|>", "endoftext", "語", "'s", "."], k=pick.randint(0, 25)))
+        assert encoder.n_tokens(text) == len(encoder.encode(text)) // 4 == sum(map(encoder.n_tokens, text.split("\n"))), text
+
+
+def test_removed_lines_and_those_that_stay_make_up_the_text(docs):
+    stay = {(r.doc_id, r.source): r.text for r in lines.deduplicated(docs).collect()}
+    gone = {(r.doc_id, r.source): r.text for r in lines.removed(docs).collect()}
+    assert gone[8, "c"] == " a SHARED line here " and (7, "c") not in gone
+    for row in docs.collect():
+        key = (row.doc_id, row.source)
+        kept_lines = stay[key].split("\n") if stay[key] or key not in gone else []
+        assert Counter(kept_lines + gone.get(key, "").split("\n") * (key in gone)) == Counter((row.text or "").split("\n"))
