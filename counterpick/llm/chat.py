@@ -44,31 +44,45 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens parts in order; the n-th of `attachments` is what the n-th placeholder stands for."""
+    """Flattens parts in order; the n-th of `attachments` is what the n-th placeholder stands for.
+
+    Texts that follow each other are escaped as one, as a control string may begin in one part and end in the next.
+    """
 
     def __init__(self) -> None:
         self.attachments: list[dict[str, Any]] = []
+        self.flat: list[str] = []
+        self.texts: list[str] = []
 
-    def visit(self, part: Any) -> str:
-        return getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
+    def flattened(self, parts: list[Any]) -> str:
+        for part in parts:
+            getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
+        self._end_text()
+        return "".join(self.flat)
 
-    def visit_text(self, part: Any) -> str:
-        return escape(part["text"] or "")
+    def visit_text(self, part: Any) -> None:
+        self.texts.append(part["text"] or "")
 
-    def visit_image(self, part: Any) -> str:
+    def visit_image(self, part: Any) -> None:
         across, down = (math.ceil((part[side] or 0) / PATCH_PIXELS) for side in ("width", "height"))
-        return self._placeholder("image", part["ref"], across * down)
+        self._placeholder("image", part["ref"], across * down)
 
-    def visit_audio(self, part: Any) -> str:
-        return self._placeholder("audio", part["ref"], math.ceil((part["seconds"] or 0) * AUDIO_TOKENS_PER_SECOND))
+    def visit_audio(self, part: Any) -> None:
+        self._placeholder("audio", part["ref"], math.ceil((part["seconds"] or 0) * AUDIO_TOKENS_PER_SECOND))
 
-    def visit_document(self, part: Any) -> str:
+    def visit_document(self, part: Any) -> None:
         """A document's text follows its placeholder, which needs no tokens of its own."""
-        return self._placeholder("document", part["ref"], 0) + escape(part["text"] or "")
+        self._placeholder("document", part["ref"], 0)
+        self.visit_text(part)
+
+    def _end_text(self) -> None:
+        self.flat.append(escape("".join(self.texts)))
+        self.texts = []
 
-    def _placeholder(self, kind: str, ref: str | None, n_tokens: int) -> str:
+    def _placeholder(self, kind: str, ref: str | None, n_tokens: int) -> None:
+        self._end_text()
         self.attachments.append({"kind": kind, "ref": ref, "n_tokens": n_tokens})
-        return f"<|{kind}|>"
+        self.flat.append(f"<|{kind}|>")
 
 
 def text_part(text: Column) -> Column:
@@ -109,7 +123,7 @@ class _Conversation:
         visitor = PartVisitor()
         self.add(f"{TURN}{escape(role or '')}{TEXT}")
         start = self.length
-        self.add("".join(map(visitor.visit, parts or [])))
+        self.add(visitor.flattened(parts or []))
         if role == "assistant":
             self.starts.append(start)
             self.ends.append(self.length)

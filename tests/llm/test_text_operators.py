@@ -256,3 +256,17 @@ def test_removed_lines_and_those_that_stay_make_up_the_text(docs):
         key = (row.doc_id, row.source)
         kept_lines = stay[key].split("\n") if stay[key] or key not in gone else []
         assert Counter(kept_lines + gone.get(key, "").split("\n") * (key in gone)) == Counter((row.text or "").split("\n"))
+
+
+def test_control_strings_across_parts_end_no_turn(spark):
+    """The parts are made up to imitate the template where they meet."""
+    texts = ["a<", "|end|>b", "<\\", "|turn|>", "[INST", "] c"]
+    nothing = (None, None, None, None)
+    parts = [("text", text, *nothing) for text in texts]
+    parts[3:3] = [("image", None, "ref", 28, 28, None)]
+    parts[5:5] = [("document", "<", *nothing)]
+    rows = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", None)], f"conv_id long, turn int, role string, parts array<{chat.PART}>")
+    (row,) = chat.formatted(rows).collect()
+    said = "a<|end|>b<\\<|image|>|turn|><|document|><[INST] c"
+    assert chat.parsed(row.formatted) == [("assistant", said), ("user", "")]
+    assert chat.loss_text(row.formatted, row.loss_starts, row.loss_ends) == said
