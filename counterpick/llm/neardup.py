@@ -34,6 +34,8 @@ SHORTER = ((400, 4, 12), (32, 2, 12))
 LOW_BITS = 9
 #: Standard deviations by which an estimate may fall short: it leaves out fewer than 1 in 100,000 pairs of similarity 0.8.
 DEVIATIONS = 4.5
+#: Texts of up to this many runs also bring a short hash of every run, so that their common runs can be counted.
+COUNTED = 1024
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 64
 _LAST_ID = (1 << 63) - 1
@@ -105,13 +107,36 @@ def _low(runs: np.ndarray) -> bytes:
     return low.tobytes() + np.uint32(runs.size).tobytes()
 
 
+def _short(runs: np.ndarray) -> bytes:
+    """Two bytes of the hash of each run, in ascending order; nothing for longer texts."""
+    return np.sort((_mixed(runs * _ODD) >> np.uint64(48)).astype(np.uint16)).tobytes() if runs.size <= COUNTED else b""
+
+
+def _numbered(short: bytes) -> frozenset[int]:
+    """The short hashes as a set in which equal ones are told apart by number."""
+    values = np.frombuffer(short, dtype=np.uint16).astype(np.int64)
+    at = np.arange(values.size)
+    new = np.r_[True, values[1:] != values[:-1]][: values.size]
+    return frozenset((values + ((at - np.maximum.accumulate(np.where(new, at, 0))) << 16)).tolist())
+
+
+def may_align(one: frozenset[int], other: frozenset[int], similarity: float) -> bool:
+    """Whether two texts have enough runs in common, in any order.
+
+    Different runs may share a short hash, but equal ones always do. So the count is never too low, and no pair is lost.
+    Texts without short hashes may always be similar.
+    """
+    least = similarity * (len(one) + len(other)) / (1 + similarity)
+    return not one or not other or len(one & other) >= least - 1e-9
+
+
 _SEEDS = _mixed(np.arange(1, SKETCHES + sum(n for _, _, n in SHORTER) + 1, dtype=np.uint64) * _ODD)
 
 
-def sketches(runs: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """A document's sketches, and the bytes by which similarity can be estimated."""
+def sketches(runs: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+    """A document's sketches, the bytes by which similarity can be estimated, and the short hashes of its runs."""
     if not runs.size:
-        return np.empty(0, dtype=np.int64), b""
+        return np.empty(0, dtype=np.int64), b"", b""
     step = max(1, 2_000_000 // runs.size)
     values = [_sketch(runs, _SEEDS[i : min(i + step, SKETCHES)], ORDERED) for i in range(0, SKETCHES, step)]
     at = SKETCHES
@@ -119,20 +144,22 @@ def sketches(runs: np.ndarray) -> tuple[np.ndarray, bytes]:
         if runs.size < below:
             values.append(_sketch(runs, _SEEDS[at : at + n], ordered))
         at += n
-    return np.concatenate(values).view(np.int64), _low(runs)
+    return np.concatenate(values).view(np.int64), _low(runs), _short(runs)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, found, lows = [], [], []
+        digests, found, lows, shorts = [], [], [], []
         for text in batch.column(1).to_pylist():
             plain = " ".join(split_words(text))
-            values, low = sketches(run_hashes(word_hashes(plain))) if plain else sketches(np.empty(0))
+            values, low, short = sketches(run_hashes(word_hashes(plain))) if plain else sketches(np.empty(0))
             digests.append(hashlib.md5(plain.encode("utf-8", "replace"), usedforsecurity=False).digest())
             found.append(values)
             lows.append(low)
-        columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(lows, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc", "digest", "sketches", "low"])
+            shorts.append(short)
+        columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(lows, pa.binary()),
+                   pa.array(shorts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc", "digest", "sketches", "low", "short"])
 
 
 def aligned_share(a: list[int], b: list[int], similarity: float) -> float:
@@ -221,7 +248,7 @@ def _maybe_similar(one: np.ndarray, others: np.ndarray, similarity: float) -> np
 
 
 def _apart(similarity: float):
-    """Pairs of a bucket's blocks that are in different classes and whose estimated similarity may be enough."""
+    """Pairs of a bucket's blocks that are in different classes and whose runs may be similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[np.ndarray] = []
@@ -230,12 +257,14 @@ def _apart(similarity: float):
                 doc = np.array([m["doc"] for m in members])
                 part = np.array([m["component"] for m in members])
                 block = np.array([m["block"] for m in members])
+                runs = [_numbered(m["short"]) for m in members]
                 low = np.frombuffer(b"".join(m["low"] for m in members), dtype=np.uint8).reshape(len(members), -1)
                 for i in range(len(members) - 1):
                     # Blocks are compared with others once, and with themselves where both are the same block.
                     fits = (part[i + 1 :] != part[i]) & ((block[i + 1 :] != block[i]) | (row["one"] == row["other"]))
                     near = np.flatnonzero(fits) + i + 1
                     near = near[_maybe_similar(low[i], low[near], similarity)]
+                    near = near[[may_align(runs[i], runs[j], similarity) for j in near.tolist()]] if near.size else near
                     found.append(np.stack([np.minimum(doc[near], doc[i]), np.maximum(doc[near], doc[i])]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -246,7 +275,7 @@ def _apart(similarity: float):
 def _still_apart(buckets: DataFrame, low: DataFrame, joined: DataFrame, between: bool, similarity: float) -> DataFrame:
     """Pairs (a, b) of a bucket that may be similar and are in different classes, within its blocks or between them."""
     labelled = (low.join(joined.withColumnRenamed("id", "doc"), "doc", "left")
-                .select("doc", "low", F.coalesce("component", "doc").alias("component")))
+                .select("doc", "low", "short", F.coalesce("component", "doc").alias("component")))
     open_rows = (buckets.filter(F.col("size") > BLOCK) if between else buckets).join(labelled, "doc")
     mixed = open_rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -256,7 +285,7 @@ def _still_apart(buckets: DataFrame, low: DataFrame, joined: DataFrame, between:
         open_rows.join(mixed.select("bucket"), "bucket", "left_semi").withColumn("block", block)
         .withColumn("with", F.explode(partners))
         .groupBy("bucket", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-        .agg(F.collect_list(F.struct("doc", "component", "block", "low")).alias("members"))
+        .agg(F.collect_list(F.struct("doc", "component", "block", "low", "short")).alias("members"))
     )
     return spread.mapInArrow(_apart(similarity), "a long, b long").distinct()
 
@@ -269,9 +298,9 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
     """
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("doc")
     plain = docs.select(ids, F.col(text).alias("text"))
-    found = stored(plain.mapInArrow(_sketched, "doc long, digest binary, sketches array<long>, low binary"), "sketches")
-    copies = found.groupBy("digest").agg(F.min("doc").alias("first"), F.min_by(F.struct("sketches", "low"), "doc").alias("s"))
-    texts_once = copies.select(F.col("first").alias("doc"), "s.sketches", "s.low")
+    found = stored(plain.mapInArrow(_sketched, "doc long, digest binary, sketches array<long>, low binary, short binary"), "sketches")
+    copies = found.groupBy("digest").agg(F.min("doc").alias("first"), F.min_by(F.struct("sketches", "low", "short"), "doc").alias("s"))
+    texts_once = copies.select(F.col("first").alias("doc"), "s.sketches", "s.low", "s.short")
 
     members = texts_once.select("doc", F.explode("sketches").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -288,7 +317,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar
 
     # Then the texts of a bucket that are still apart: first within blocks, which joins most of a large family, and
     # after that between blocks.
-    low = texts_once.join(candidates, "doc", "left_semi").select("doc", "low")
+    low = texts_once.join(candidates, "doc", "left_semi").select("doc", "low", "short")
     for between in (False, True):
         rest = _still_apart(buckets, low, components(links), between, similarity)
         more = _linked(rest.join(stars, ["a", "b"], "left_anti"), texts, similarity)

@@ -100,6 +100,36 @@ def test_estimate_leaves_out_hardly_any_similar_pair():
         assert neardup._maybe_similar(one, other[None, :], 0.8).all()
 
 
+def test_counted_runs_leave_out_no_similar_pair_and_most_others():
+    chosen = np.random.default_rng(10)
+    for size in [20, 45, 200, 900] * 100:
+        runs = chosen.integers(1 << 63, size=2 * size, dtype=np.uint64)
+        one, near, far = (neardup._numbered(neardup._short(x)) for x in (runs[:size], runs[size // 9 : size], runs[size // 3 : size + size // 3]))
+        assert neardup.may_align(one, near, 0.8) and not neardup.may_align(one, far, 0.8)
+    nothing = neardup._numbered(neardup._short(np.zeros(2000, dtype=np.uint64)))
+    assert not nothing and neardup.may_align(nothing, one, 0.8)
+
+
+def test_families_below_the_least_similarity_equal_a_comparison_of_all_pairs(spark):
+    chosen = random.Random(11)
+    base = made_up(12, 160).split()
+    texts = []
+    for i in range(120):
+        words_of = list(base)
+        for _ in range(1 + i % 5):
+            words_of[chosen.randrange(160)] = f"changed{i}"
+        texts.append(" ".join(words_of))
+    runs = [neardup.run_hashes(neardup.word_hashes(text)).tolist() for text in texts]
+    group = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if group[i] != group[j] and neardup.aligned_share(runs[i], runs[j], 0.8):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = neardup.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     chosen = np.random.default_rng(4)
     centres = chosen.normal(size=(40, 8))
