@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.operators import (catalog, cohorts, evolutions, history, loops, matrix, opponents, reports, requests, rosters,
-                                   selection, similarity, skyline, spelling, traffic)
+from counterpick.operators import (catalog, cohorts, combinations, evolutions, history, loops, matrix, opponents, reports, requests,
+                                   rosters, selection, similarity, skyline, spelling, traffic)
 from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, store_root, store_table
 
@@ -209,6 +209,11 @@ def similar_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
     return similarity.similar_opponents(_recommender(spark, source_dir).roster_counts)
 
 
+def member_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which creatures the opponents of a game use together, each largest combination once."""
+    return combinations.member_combinations(_recommender(spark, source_dir).roster_counts)
+
+
 def correct_roster_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog name that each misspelt roster name means, up to two edits away."""
     p = _recommender(spark, source_dir)
