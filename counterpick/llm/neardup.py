@@ -257,14 +257,17 @@ def _apart(similarity: float):
                 doc = np.array([m["doc"] for m in members])
                 part = np.array([m["component"] for m in members])
                 block = np.array([m["block"] for m in members])
-                runs = [_numbered(m["short"]) for m in members]
+                runs: dict[int, frozenset[int]] = {}  # of those members that the estimate lets through
                 low = np.frombuffer(b"".join(m["low"] for m in members), dtype=np.uint8).reshape(len(members), -1)
                 for i in range(len(members) - 1):
                     # Blocks are compared with others once, and with themselves where both are the same block.
                     fits = (part[i + 1 :] != part[i]) & ((block[i + 1 :] != block[i]) | (row["one"] == row["other"]))
                     near = np.flatnonzero(fits) + i + 1
                     near = near[_maybe_similar(low[i], low[near], similarity)]
-                    near = near[[may_align(runs[i], runs[j], similarity) for j in near.tolist()]] if near.size else near
+                    if near.size:
+                        for j in {i, *near.tolist()} - runs.keys():
+                            runs[j] = _numbered(members[j]["short"])
+                        near = near[[may_align(runs[i], runs[j], similarity) for j in near.tolist()]]
                     found.append(np.stack([np.minimum(doc[near], doc[i]), np.maximum(doc[near], doc[i])]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
