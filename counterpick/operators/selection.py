@@ -30,10 +30,15 @@ def counter_sets(counters: DataFrame) -> DataFrame:
     return counters.groupBy("context").agg(F.collect_set("category").alias("counters"))
 
 
+def common_rows(scoped: DataFrame, reserved: DataFrame) -> DataFrame:
+    """Scoped rows that any team may have: common, scored and not reserved."""
+    rows = scoped.filter(~F.col("legendary") & ~F.col("mythical") & F.col("score").isNotNull())
+    return rows.join(reserved, ["cohort", "entity_id"], "left_anti")
+
+
 def eligible(scoped: DataFrame, ctx: DataFrame, counters: DataFrame, reserved: DataFrame) -> DataFrame:
     """Scoped rows that may join a context's team: common, unreserved, scored, carrying a counter."""
-    rows = scoped.filter(~F.col("legendary") & ~F.col("mythical") & F.col("score").isNotNull())
-    rows = rows.join(reserved, ["cohort", "entity_id"], "left_anti")
+    rows = common_rows(scoped, reserved)
     wanted = ctx.filter(F.col("cohort") > 0).join(counter_sets(counters), "context")
     cands = rows.join(wanted, "cohort")
     return cands.filter(

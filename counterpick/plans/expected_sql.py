@@ -946,6 +946,20 @@ pin_effects AS (
 )""",
 )
 
+OPPONENT_CREATURES = """
+creatures AS (
+  SELECT DISTINCT m.context, m.label, m.opponent, s.entity_id, s.name, s.cat1, s.cat2, s.score
+  FROM matched m JOIN scoped s ON s.cohort = m.cohort AND s.name = m.member
+),
+hit AS (
+  SELECT DISTINCT a.game, a.starter_name, k.cat1, k.cat2
+  FROM (SELECT DISTINCT game, starter_name, unnest([cat1, cat2]) AS attacker FROM teams) a
+  CROSS JOIN (SELECT DISTINCT cat1, cat2 FROM creatures) k
+  LEFT JOIN long_matrix x ON x.attacker = a.attacker AND x.defender = k.cat1
+  LEFT JOIN long_matrix y ON y.attacker = a.attacker AND y.defender = k.cat2 AND k.cat2 <> k.cat1
+  WHERE coalesce(x.multiplier, 1) * coalesce(y.multiplier, 1) > 1
+)"""
+
 HARDEST_OPPONENTS_SQL = _with(
     _PIPE,
     """
@@ -962,20 +976,51 @@ SELECT * FROM (
     LEFT JOIN hit h ON h.game = t.game AND h.starter_name = t.starter_name AND h.cat1 = c.cat1 AND h.cat2 = c.cat2
     GROUP BY ALL) WHERE n_open > 0) WHERE hard_rank <= 6
 """,
-    extra="""
-creatures AS (
-  SELECT DISTINCT m.context, m.label, m.opponent, s.entity_id, s.name, s.cat1, s.cat2, s.score
-  FROM matched m JOIN scoped s ON s.cohort = m.cohort AND s.name = m.member
+    extra=OPPONENT_CREATURES,
+)
+
+# Every starter on offer asks for a team, whatever was requested.
+CHOOSE_STARTER_SQL = _with(
+    FULL + "," + CANDIDATES + "," + RESOLVED.replace(
+        "SELECT DISTINCT game, starter_name FROM team_requests", "SELECT DISTINCT context AS game, starter_name FROM offers") + "," + TEAMS,
+    """
+SELECT *, row_number() OVER (PARTITION BY context ORDER BY n_open, team_score DESC, option) AS starter_rank
+FROM (
+  SELECT f.context, f.option, f.starter_name,
+         (SELECT count(*) FROM creatures c WHERE c.context = f.context AND NOT EXISTS (
+            SELECT 1 FROM hit h WHERE h.game = f.context AND h.starter_name = f.starter_name
+                                  AND h.cat1 = c.cat1 AND h.cat2 = c.cat2)) AS n_open,
+         CAST(coalesce((SELECT sum(t.score) FROM teams t WHERE t.game = f.context AND t.starter_name = f.starter_name), 0) AS BIGINT) AS team_score
+  FROM offers f)
+""",
+    extra=OPPONENT_CREATURES,
+).replace("\ncands AS (", """
+offers AS (
+  SELECT c.context, o.option, min(o.name) AS starter_name
+  FROM contexts c JOIN options o USING (cohort) WHERE c.cohort > 0 GROUP BY ALL
 ),
-hit AS (
-  SELECT DISTINCT a.game, a.starter_name, k.cat1, k.cat2
-  FROM (SELECT DISTINCT game, starter_name, unnest([cat1, cat2]) AS attacker FROM teams) a
-  CROSS JOIN (SELECT DISTINCT cat1, cat2 FROM creatures) k
-  LEFT JOIN long_matrix x ON x.attacker = a.attacker AND x.defender = k.cat1
-  LEFT JOIN long_matrix y ON y.attacker = a.attacker AND y.defender = k.cat2 AND k.cat2 <> k.cat1
-  WHERE coalesce(x.multiplier, 1) * coalesce(y.multiplier, 1) > 1
-)""",
+cands AS (""", 1)
+
+# A document is there if the last change that can put it there or take it away put it there.
+WITHDRAWN_DOCUMENTS_SQL = r"""
+WITH log AS (SELECT DISTINCT * FROM document_changes WHERE change IN ('insert', 'revise', 'delete')),
+fate AS (
+  SELECT doc_id, arg_max(change, (changed_at, change_id)) FILTER (WHERE change <> 'revise') AS fate,
+         max((changed_at, change_id)) FILTER (WHERE change <> 'delete') AS given
+  FROM log GROUP BY doc_id
+),
+final AS (
+  SELECT d.text, d.source, d.lang FROM documents d LEFT JOIN fate f USING (doc_id)
+  WHERE f.doc_id IS NULL OR (f.fate IS NULL AND f.given IS NULL)
+  UNION ALL
+  SELECT l.text, l.source, l.lang FROM fate f JOIN log l ON l.doc_id = f.doc_id AND (l.changed_at, l.change_id) = f.given
+  WHERE f.fate = 'insert' OR (f.fate IS NULL AND f.doc_id IN (SELECT doc_id FROM documents))
 )
+SELECT source, lang, count(*) AS n_documents,
+       CAST(coalesce(sum(len(regexp_extract_all(text,
+         '[^\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'))), 0) AS BIGINT) AS n_tokens
+FROM final GROUP BY source, lang
+"""
 
 EVOLUTION_FINAL_FORM_SQL = _with(
     SCOPED,
@@ -1051,6 +1096,8 @@ QUERIES: dict[str, str] = {
         "recommend_teams": RECOMMEND_TEAMS_SQL,
         "recommend_from_store": RECOMMEND_TEAMS_SQL,
         "hardest_opponents": HARDEST_OPPONENTS_SQL,
+        "choose_starter": CHOOSE_STARTER_SQL,
+        "withdrawn_documents": WITHDRAWN_DOCUMENTS_SQL,
         "evolution_final_form": EVOLUTION_FINAL_FORM_SQL,
         "team_names": TEAM_NAMES_SQL,
         "team_envelope": TEAM_ENVELOPE_SQL,

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterpick.operators import (catalog, cohorts, combinations, evolutions, history, loops, matrix, opponents, reports, requests,
-                                   rosters, selection, similarity, skyline, spelling, traffic)
+from counterpick.operators import (catalog, changes, cohorts, combinations, evolutions, history, loops, matrix, opponents, preparation,
+                                   reports, requests, rosters, selection, similarity, skyline, spelling, traffic)
 from counterpick.plans.recommender import Recommender
 from counterpick.sources.tables import RawTables, store_root, store_table
 
@@ -414,6 +414,27 @@ def hardest_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.for_every_spelling(found, p.spellings)
 
 
+def choose_starter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game, the offered starters by how well the team that each leads to is prepared for the game's opponents."""
+    p = _recommender(spark, source_dir)
+    offers = preparation.offers(p.context_keys, p.starter_options)
+    asked = offers.select(F.col("context").alias("game"), "starter_name")
+    resolved = cohorts.resolve_starters(asked, p.context_keys, p.starter_options, p.scoped)
+    teams = selection.pinned_teams(resolved, p.team_arrays)
+    counts = p.roster_counts  # before the matches, which then reuse it
+    weights = preparation.creature_weights(p.matches, counts, p.scoped)
+    return p.spelled(preparation.ranked_starters(offers, teams, weights, opponents.reached_pairs(teams, p.scoped, p.matrix)))
+
+
+def cover_opponents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game, a team picked against the creatures that its opponents use."""
+    p = _recommender(spark, source_dir)
+    counts = p.roster_counts  # before the matches, which then reuse it
+    weights = preparation.creature_weights(p.matches, counts, p.scoped)
+    beaten = opponents.strong_attackers(p.scoped.select("cat1", "cat2").distinct(), p.matrix)
+    return p.spelled(preparation.covering_teams(p.context_keys, selection.common_rows(p.scoped, p.reserved), weights, beaten))
+
+
 def alternatives_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _recommender(spark, source_dir)
     return reports.for_every_spelling(reports.alternatives_summary(p.first_teams, p.alternatives), p.spellings)
@@ -464,3 +485,11 @@ def distinct_sessions_by_range(spark: SparkSession, source_dir: str) -> DataFram
     """Store a summary of each day's sessions and answer every range of days from the summaries."""
     daily = store_table(traffic.daily_sessions(_raw(spark, source_dir).team_requests), f"{store_root(spark, source_dir)}/daily_sessions")
     return traffic.sessions_by_range(daily)
+
+
+# ---- document collections ------------------------------------------------------
+
+def withdrawn_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token totals by source and language of the documents that remain after all logged changes."""
+    raw = _raw(spark, source_dir)
+    return changes.totals(changes.remaining(raw.documents, changes.latest(raw.document_changes)))

@@ -132,6 +132,13 @@ LONG_MATRIX = _struct(
 
 EVOLUTIONS = StructType([StructField("index_no", LongType()), StructField("evolves_to", LongType())])
 
+DOCUMENTS = _struct(("doc_id", LongType()), ("text", StringType()), ("lang", StringType()), ("source", StringType()))
+
+DOCUMENT_CHANGES = _struct(
+    ("change_id", LongType()), ("doc_id", LongType()), ("changed_at", TimestampType()), ("change", StringType()),
+    ("text", StringType()), ("lang", StringType()), ("source", StringType())
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "creature_catalog": CREATURE_CATALOG,
     "special_flags": SPECIAL_FLAGS,
@@ -139,6 +146,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "trainer_rosters": TRAINER_ROSTERS,
     "game_cohorts": GAME_COHORTS,
     "evolutions": EVOLUTIONS,
+    "documents": DOCUMENTS,
+    "document_changes": DOCUMENT_CHANGES,
     "label_aliases": LABEL_ALIASES,
     "team_requests": TEAM_REQUESTS,
     "sprite_files": SPRITE_FILES,

@@ -19,6 +19,8 @@ TABLES = [
     "label_aliases",
     "team_requests",
     "sprite_files",
+    "documents",
+    "document_changes",
 ]
 
 

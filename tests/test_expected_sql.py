@@ -22,7 +22,8 @@ ODD = ["ingest_catalog", "ingest_cohort_membership", "membership_rejects", "inge
        "ingest_type_chart", "lookup_by_name", "select_diverse", "recommend_teams", "recommend_alternatives",
        "serve_requests", "attach_assets", "final_form", "dedupe_requests", "match_context",
        "rank_threats", "hardest_opponents", "evolution_final_form", "alternatives_summary",
-       "membership_as_of_request", "undominated_creatures", "similar_opponents", "evolution_loops", "request_bursts"]
+       "membership_as_of_request", "undominated_creatures", "similar_opponents", "evolution_loops", "request_bursts",
+       "choose_starter", "withdrawn_documents"]
 
 
 @pytest.mark.parametrize("name", ODD)
