@@ -5,8 +5,9 @@ One stream over a range then sees every key's first document before the others.
 ranges, so that no task holds all its copies; the first document of such a line is handed on from the range where it
 begins, one row per range. The result is a compressed bitmap of kept lines per document; texts are joined to it last.
 
-A null or empty text is one empty line. Rows with equal ids count as one document, so repeated rows are alike in
-the result. A null id is a document of its own that comes after all others.
+A null or empty text is one empty line. Rows with equal ids count as one document: repeated rows are alike in the
+result, and rows with other texts keep the lines that no earlier document holds. A null id is a document of its own that
+comes after all others.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from counterpick.llm.text import SPACES, checkpointed, lower_ascii
 #: Shorter keys, such as list marks and blank lines, are never duplicates.
 MIN_KEY_CHARS = 10
 _LAST_ID = (1 << 63) - 1
+#: A line's place is its number in the text, below this bit, and part of the text's hash, which tells rows of one id apart.
+_VERSION_BIT, _VERSIONS = 32, (1 << 24) - 1
 
 
 def text_lines(text: Column) -> Column:
@@ -37,14 +40,19 @@ def line_key(line: Column) -> Column:
     return lower_ascii(F.btrim(line, F.lit(SPACES)))
 
 
+def _version(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit(_VERSIONS))
+
+
 def hashed_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> DataFrame:
-    """(h1, h2, doc, pos) of every line long enough to count; both hashes together make 128 bits."""
+    """(h1, h2, doc, place) of every line long enough to count; both hashes together make 96 bits."""
     key = line_key(F.col("line"))
     return (
         docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("doc"),
-                    F.posexplode(text_lines(F.col(text))).alias("pos", "line"))
-        .select("doc", "pos", key.alias("key")).filter(F.length("key") >= min_chars)
-        .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "pos")
+                    _version(F.col(text)).alias("version"), F.posexplode(text_lines(F.col(text))).alias("pos", "line"))
+        .select("doc", (F.shiftleft("version", _VERSION_BIT) + F.col("pos")).alias("place"), key.alias("key"))
+        .filter(F.length("key") >= min_chars)
+        .select(F.xxhash64("key").alias("h1"), F.shiftrightunsigned(F.xxhash64(F.lit(1), "key"), 32).alias("h2"), "doc", "place")
     )
 
 
@@ -68,14 +76,14 @@ def _last_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _later_copies(first_of: dict[tuple[int, int], int]):
-    """Stream a range and return (doc, pos) of lines whose key an earlier document holds."""
+    """Stream a range and return (doc, place) of lines whose key an earlier document holds."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, first = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            h1, h2, doc, pos = _columns(batch)
+            h1, h2, doc, place = _columns(batch)
             starts = np.r_[True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])]
             firsts = doc[starts]
             head = (int(h1[0]), int(h2[0]))
@@ -85,7 +93,7 @@ def _later_copies(first_of: dict[tuple[int, int], int]):
                 firsts[0] = min(first_of.get(head, firsts[0]), firsts[0])
             later = doc != firsts[np.cumsum(starts) - 1]
             key, first = (int(h1[-1]), int(h2[-1])), firsts[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(pos[later])], names=["doc", "pos"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(place[later])], names=["doc", "place"])
 
     return stream
 
@@ -125,18 +133,24 @@ def _lost_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
 
 def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  min_chars: int = MIN_KEY_CHARS) -> DataFrame:
-    """(doc, n_dropped, bitmap) of each document that loses lines."""
+    """(doc, version, n_dropped, bitmap) of each text that loses lines."""
     order = ["h1", "h2", "doc"]
-    ranges = hashed_lines(docs, doc_id, text, min_chars).repartitionByRange(*order).sortWithinPartitions(*order, "pos")
+    ranges = hashed_lines(docs, doc_id, text, min_chars).repartitionByRange(*order).sortWithinPartitions(*order, "place")
     ranges = checkpointed(ranges)  # both passes below must see the same ranges
     ends = ranges.mapInArrow(_last_keys, "h1 long, h2 long, doc long").collect()  # one row per range
     first_of: dict[tuple[int, int], int] = {}
     for end in ends:
         key = (end["h1"], end["h2"])
         first_of[key] = min(end["doc"], first_of.get(key, end["doc"]))
-    dropped = ranges.mapInArrow(_later_copies(first_of), "doc long, pos int").distinct()
-    per_doc = dropped.groupBy("doc").agg(F.count("*").alias("n_dropped"), F.collect_list("pos").alias("places"))
-    return per_doc.select("doc", "n_dropped", _bitmap("places").alias("bitmap"))
+    dropped = ranges.mapInArrow(_later_copies(first_of), "doc long, place long").distinct()
+    per_text = dropped.groupBy("doc", F.shiftright("place", _VERSION_BIT).alias("version")).agg(
+        F.count("*").alias("n_dropped"), F.collect_list(F.col("place").bitwiseAND(F.lit((1 << _VERSION_BIT) - 1)).cast("int")).alias("places"))
+    return per_text.select("doc", "version", "n_dropped", _bitmap("places").alias("bitmap"))
+
+
+def _loses(row: Column, doc_id: str, text: str) -> Column:
+    """Whether a bitmap is that of a row."""
+    return (F.coalesce(row[doc_id].cast("long"), F.lit(_LAST_ID)) == F.col("doc")) & (_version(row[text]) == F.col("version"))
 
 
 def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -144,7 +158,7 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """All documents with the lines that stay, and two more columns: n_lines (before) and n_dropped."""
     bitmaps = keep_bitmaps(docs, doc_id, text, min_chars)
     joined = docs.select(F.struct("*").alias("row")).join(
-        bitmaps, F.coalesce(F.col("row")[doc_id].cast("long"), F.lit(_LAST_ID)) == F.col("doc"), "left")
+        bitmaps, _loses(F.col("row"), doc_id, text), "left")
     whole = F.coalesce(F.col("row")[text], F.lit(""))
     # Only texts that change go through Python.
     changed = _keep_lines(F.when(F.col("bitmap").isNotNull(), whole), "bitmap")
@@ -158,6 +172,6 @@ def removed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_cha
     """The documents that lose lines, with only these lines as their text."""
     bitmaps = keep_bitmaps(docs, doc_id, text, min_chars)
     joined = docs.select(F.struct("*").alias("row")).join(
-        bitmaps, F.coalesce(F.col("row")[doc_id].cast("long"), F.lit(_LAST_ID)) == F.col("doc"))
+        bitmaps, _loses(F.col("row"), doc_id, text))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c != text]
     return joined.select(*others, _lost_lines(F.coalesce(F.col("row")[text], F.lit("")), "bitmap").alias(text))
