@@ -62,16 +62,16 @@ def _range(finish: Column) -> Column:
 
 
 def queued(rows: DataFrame, size: str, source: str, key: list[str], weights=WEIGHTS, budget: float = BUDGET,
-           max_repeat: int = MAX_REPEAT, seed: int = 17) -> DataFrame:
+           max_repeat: int = MAX_REPEAT, seed: int = 17, ties: list[str] | None = None) -> DataFrame:
     """Each row with its place in the mix.
 
-    `key` names columns that tell rows apart; equal rows share a shuffle position and take any order among
-    themselves. Null or zero sizes cost nothing and are served with their neighbours. Columns: row (all given
+    `key` names columns that tell rows apart; rows with equal keys share a shuffle position, where they are ordered by size
+    and then by a hash of the columns `ties`. Null or zero sizes cost nothing and are served with their neighbours. Columns: row (all given
     columns as a struct, so no name can clash), size, source, source_size, target, lap, first_finish, taken_times.
     """
     size_of = F.coalesce(F.col(size).cast("long"), F.lit(0).cast("long"))
     base = rows.select(F.struct("*").alias("row"), size_of.alias("size"), F.col(source).alias("source"),
-                       F.xxhash64(F.lit(seed), *key).alias("place"))
+                       F.xxhash64(F.lit(seed), *key).alias("place"), F.xxhash64(*(ties or key)).alias("tie"))
     # Totals and the end of the mix need only sizes, which are counted once.
     thin = stored(base.drop("row"), "queue")
     sums = thin.groupBy("source", _slice(F.col("place")).alias("slice")).agg(F.sum("size").alias("slice_size"))
@@ -83,7 +83,7 @@ def queued(rows: DataFrame, size: str, source: str, key: list[str], weights=WEIG
         .join(targets.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))
         .select(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"), "offset", "source_size", "target")
     )
-    served = Window.partitionBy("source", "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    served = Window.partitionBy("source", "slice").orderBy("place", "size", "tie").rowsBetween(Window.unboundedPreceding, 0)
 
     def timed(entries: DataFrame) -> DataFrame:
         finish = (F.col("offset") + F.col("served")) / F.col("target")
@@ -93,7 +93,7 @@ def queued(rows: DataFrame, size: str, source: str, key: list[str], weights=WEIG
             .join(offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
             .withColumn("lap", F.when(F.col("target") > 0, F.col("source_size") / F.col("target")).otherwise(0.0))
             .withColumn("first_finish", F.when(F.col("target") > 0, finish).otherwise(0.0))
-            .drop("place", "slice", "served", "offset", "of_source", "of_slice")
+            .drop("place", "tie", "slice", "served", "offset", "of_source", "of_slice")
         )
 
     end = _last_finish(timed(thin), budget, max_repeat)
@@ -133,8 +133,9 @@ def mix(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_i
     Sorted by finish time through range partitions, so each output file is one stretch of the mix. Rows without
     words are left out, as they add nothing to it.
     """
-    queue = queued(docs.select(F.struct("*").alias("doc"), size.alias("n"), F.col(source).alias("s"),
-                               F.col(key).alias("k")), "n", "s", ["k"], **settings)
+    hashed = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    queue = queued(docs.select(F.struct("*").alias("doc"), size.alias("n"), F.col(source).alias("s"), F.col(key).alias("k"),
+                               F.xxhash64(*hashed).alias("t")), "n", "s", ["k"], ties=["t"], **settings)
     times = F.transform(F.sequence(F.lit(0), F.col("taken_times") - 1), lambda i: F.col("first_finish") + F.col("lap") * i)
     return (
         queue.filter((F.col("taken_times") > 0) & (F.col("size") > 0))
