@@ -8,8 +8,9 @@ ratio is near that of the page, and against them if it is far below. The element
 main text, and all that lies below it is kept, table cells and captions too. An article or main element has some
 advantage, but the ratios decide: teasers are often articles, while the text itself lies in a div.
 
-Elements that are named as something else (menus, headers, footers, sidebars, notices, adverts, forms, comments) never
-count, whatever their ratio.
+Elements that are named as something else (menus, headers, footers, sidebars, notices, adverts, forms, comments) do not
+count, whatever their ratio. But if no sentence is left without them, a form around the whole page or a menu that is never
+closed hides the text. The page is then read again, and what is around its articles and titles counts.
 """
 
 from __future__ import annotations
@@ -51,6 +52,13 @@ THRESHOLD = 0.3
 MARKED, ADVANTAGE = frozenset(("article", "main")), 1.2
 #: Share of the best sum that may be given up for a title, table or caption beside the root.
 SLACK = 0.05
+#: Elements that begin a main text, and what is never around one, even if nothing else has any sentence.
+BEGINS = frozenset("article main h1".split())
+NEVER_AROUND = frozenset("head script style noscript template select option textarea iframe object svg canvas audio video".split())
+NEVER_AROUND_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promoted promotion related replies "
+    "reply respond sponsor sponsored".split())
+SENTENCE = re.compile(r"\w[^.!?。！？]{20,}[.!?。！？]")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -64,8 +72,12 @@ class Block(NamedTuple):
 class PageReader(HTMLParser):
     """Reads a page into text blocks outside of named boilerplate, and the tree of elements around them."""
 
-    def __init__(self) -> None:
+    def __init__(self, around_text: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.around_text = around_text  # elements, by the order of their start tags, that count whatever their name
+        self.hiding: set[int] = set()  # elements named as something else around the beginning of a text
+        self.named: list[tuple[int, int, bool]] = []  # open ones: (place among the open elements, order, may be around a text)
+        self.begun = 0
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool]] = []  # (tag, whether it or an element around it is boilerplate)
         self.text: list[str] = []
@@ -85,6 +97,8 @@ class PageReader(HTMLParser):
         if any(tag not in INLINE for tag, _ in self.open[place:]):
             self._end_block()
         del self.open[place:], self.around[place + 1 :]
+        while self.named and self.named[-1][0] >= place:
+            self.named.pop()
 
     def _close_open(self, tags: tuple[str, ...]) -> None:
         """End an open element of the given kinds, unless a container has begun inside it."""
@@ -107,7 +121,13 @@ class PageReader(HTMLParser):
             self._close_open(("p",))
             self._close_open(CLOSES.get(tag, ()))
             self._end_block()
-        self.open.append((tag, not self._counts() or self._is_other(tag, attrs)))
+        self.begun += 1
+        if tag in BEGINS and self.named and all(may_be for _, _, may_be in self.named):
+            self.hiding.update(order for _, order, _ in self.named)
+        is_other = self.begun not in self.around_text and self._is_other(tag, attrs)
+        if is_other:
+            self.named.append((len(self.open), self.begun, tag not in NEVER_AROUND and not _names(attrs) & NEVER_AROUND_NAMES))
+        self.open.append((tag, not self._counts() or is_other))
         if tag in INLINE:
             self.around.append(self.around[-1])
         else:
@@ -150,6 +170,11 @@ class PageReader(HTMLParser):
         return any(_names_other(set(re.split(r"[^a-z]+", name))) for name in names)
 
 
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """All words in class, id and role."""
+    return set(re.split(r"[^a-z]+", " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()))
+
+
 def _names_other(words: set[str]) -> bool:
     """Whether the words of one name, such as site-footer, say that an element is not main text."""
     found = words & OTHER_NAMES
@@ -164,11 +189,18 @@ def main_text(page: str | None) -> str:
     """The main text, one line per block; empty for a page without any."""
     if not page:
         return ""
-    reader = PageReader()
+    reader = _read(page)
+    if reader.hiding and not any(SENTENCE.search(block.text) for block in reader.blocks):
+        reader = _read(page, frozenset(reader.hiding))
+    return "\n".join(_selected(reader.blocks, reader.elements))
+
+
+def _read(page: str, around_text: frozenset[int] = frozenset()) -> PageReader:
+    reader = PageReader(around_text)
     reader.feed(page)
     reader.close()
     reader._end_block()
-    return "\n".join(_selected(reader.blocks, reader.elements))
+    return reader
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:

@@ -300,3 +300,40 @@ def test_control_strings_across_parts_end_no_turn(spark):
     said = "a<|end|>b<\\<|image|>|turn|><|document|><[INST] c"
     assert chat.parsed(row.formatted) == [("assistant", said), ("user", "")]
     assert chat.loss_text(row.formatted, row.loss_starts, row.loss_ends) == said
+
+
+def test_line_dedup_tells_texts_of_one_id_apart(spark):
+    shared, own, late = "a line of two documents", "a line found nowhere else", "another line of one text"
+    rows = spark.createDataFrame(
+        [(1, shared), (2, f"{shared}\n{own}"), (2, f"{own} too\n{late}"), (2, f"{shared}\n{own}"), (None, f"{late}\n{shared}")],
+        "doc_id long, text string")
+    found = sorted((r.doc_id or 9, r.text, r.n_dropped) for r in lines.deduplicated(rows).collect())
+    assert found == [(1, shared, 0), (2, own, 1), (2, own, 1), (2, f"{own} too\n{late}", 0), (9, "", 2)]
+
+
+def test_mix_does_not_depend_on_the_order_of_rows_that_share_an_id(spark):
+    rows = [(i if i > 60 else 7, "word " * (i % 11), f"s{i % 2}") for i in range(150)]
+
+    def mixed(given):
+        docs = spark.createDataFrame(given, "doc_id long, text string, source string").repartition(3)
+        return Counter(tuple(r) for r in mixing.mix(docs, F.size(words(F.col("text")))).collect())
+
+    assert mixed(rows) == mixed(rows[::-1])
+
+
+# Made-up pages whose text lies inside something that is named as another part of the page.
+@pytest.mark.parametrize("page", [
+    "<body><header>Site</header><form action=x>{menu}{article}<footer>Imprint. All rights are reserved by us.</footer></form></body>",
+    '<body><div class="search page"><div id="nav">{menu}</div>{article}</div></body>',
+    "<body><p>Skip</p><nav>{menu}{article}</body>",
+])
+def test_a_name_around_the_whole_page_does_not_hide_its_text(page):
+    text = [f"Sentence {i} of the text says something, at some length." for i in range(4)]
+    article = "<article><h1>Title</h1>" + "".join(f"<p>{x}</p>" for x in text) + "</article>"
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+    assert html.main_text(page.format(menu=menu, article=article)) == "\n".join(["Title", *text])
+
+
+def test_comments_do_not_stand_in_for_a_text():
+    comment = "<article><p>I have read this, and I do not agree with it at all.</p></article>"
+    assert html.main_text(f'<body><h1>Gone</h1><div class="comments">{comment * 3}</div></body>') == "Gone"
