@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,9 @@ class Automaton:
         """Whether the arc `token` leaves `state`."""
         arc = self.arcs.get((state, token))
         if arc is None:
-            arc = self.arcs[state, token] = self._derive(state, token)
+            arc = self._derive(state, token)
+            if len(self.arcs) < REMEMBERED:
+                self.arcs[state, token] = arc
         return arc
 
     def _derive(self, state: int, token: int) -> bool:
@@ -128,7 +130,8 @@ class WordBpe:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.memory = _Memory(self)
+        self.memory = _Memory(self.encode_chunk)
+        self.counts = _Memory(lambda chunk: len(self.encode_chunk(chunk)) // 4)  # much smaller than the ids
 
     @classmethod
     def load(cls, path: str) -> WordBpe:
@@ -154,15 +157,15 @@ class WordBpe:
         """How many ids `encode` gives. No word reaches over a line's end, so counts of lines add up to that of a text."""
         if "<|" in text:
             return len(self.encode(text)) // 4
-        return sum(map(len, self._words(text))) // 4
+        return sum(map(self.counts.__getitem__, self._chunks(text)))
 
     def _plain(self, text: str) -> bytes:
-        return b"".join(self._words(text))
+        return b"".join(map(self.memory.__getitem__, self._chunks(text)))
 
-    def _words(self, text: str) -> Iterator[bytes]:
+    def _chunks(self, text: str) -> list[str]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
-        return map(self.memory.__getitem__, _split(_lower(text)))
+        return _split(_lower(text))
 
     def decode(self, ids: bytes) -> str:
         """The arcs' labels, set apart by spaces as the vocabulary has no other rule for joining them."""
@@ -170,17 +173,17 @@ class WordBpe:
 
 
 class _Memory(dict):
-    """Encoded stretches by text, up to a fixed number."""
+    """What a function gives for stretches of text, kept for up to a fixed number of them."""
 
-    def __init__(self, encoder: WordBpe):
+    def __init__(self, function: Callable[[str], bytes | int]):
         super().__init__()
-        self.encoder = encoder
+        self.function = function
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.encoder.encode_chunk(chunk)
+    def __missing__(self, chunk: str) -> bytes | int:
+        found = self.function(chunk)
         if len(self) < REMEMBERED and len(chunk) < 100:
-            self[chunk] = ids
-        return ids
+            self[chunk] = found
+        return found
 
 
 _SEPARATORS = regex.compile("[\x1c-\x1f]")

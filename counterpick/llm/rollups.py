@@ -28,7 +28,7 @@ def token_counts(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder()
         for batch in batches:
-            counts = [bpe.n_tokens(text or "") for text in batch.column(3).to_pylist()]
+            counts = [bpe.n_tokens(text.as_py() or "") for text in batch.column(3)]  # one text at a time
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(counts, pa.int64())],
                                              names=["doc_id", "source", "lang", "n_tokens"])
 
