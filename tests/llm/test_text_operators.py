@@ -130,6 +130,15 @@ def test_families_below_the_least_similarity_equal_a_comparison_of_all_pairs(spa
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
 
 
+def test_a_block_of_vectors_is_sent_once_to_each_tile(spark):
+    pairs = [(i, j) for i in range(6) for j in range(i, 6) if (i, j) != (0, 5)]
+    blocks = spark.range(6).selectExpr("id AS block", "2 AS dim", "array(id) AS ids", "array(1L) AS weights", "binary('') AS vectors")
+    sent = vectors._tiles(spark.createDataFrame(pairs, "one long, other long"), blocks, 3).collect()
+    assert sorted((r.row, r.column, r.block) for r in sent) == sorted(
+        [(0, 0, i) for i in range(3)] + [(0, 1, i) for i in range(6)] + [(1, 1, i) for i in range(3, 6)])
+    assert sorted((r.block, other) for r in sent for other in r.others) == pairs
+
+
 def test_vectors_link_as_in_a_full_comparison(spark):
     chosen = np.random.default_rng(4)
     centres = chosen.normal(size=(40, 8))
