@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from counterpick.operators import evolutions, opponents, rosters
 
 
+def tasks(rows):
+    """How many tasks make the rows; the session of the tests has 8 unless a step asks for more."""
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
 def test_names_link_across_accents_case_and_spacing(spark):
     listed = spark.createDataFrame(
         [("g", "FLABE\u0301BE ", 2), ("h", "FLABE\u0301BE ", 1), ("g", "Mew", 4), ("g", "twin", 1), ("g", " ", 1), ("g", "none", 1)],
@@ -32,3 +39,16 @@ def test_a_very_long_label_is_matched(spark):
     counts = spark.createDataFrame([("x" * 10_000 + "gold gold", "m", 3), ("", "m", 1)], "label string, member string, n long")
     got = sorted((r.context, len(r.label), r.n_rows) for r in rosters.matched_labels(ctx, counts).collect())
     assert got == [("", 0, 1), ("", 10_009, 3), ("Gold", 10_009, 3)]
+
+
+def test_tasks_that_group_opponents_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(rosters, "GROUPED_ROWS", 10)
+    listed = spark.range(200).select(F.concat(F.lit("Dune"), F.col("id") % 2).alias("label"), F.concat(F.lit("o"), F.col("id") % 50).alias("opponent"),
+                                     F.concat(F.lit("m"), F.col("id") % 100).alias("member"))
+    counts = rosters.roster_counts(listed)
+    assert tasks(counts) > 8
+    assert counts.count() == 100 and {row.n for row in counts.collect()} == {2}
+    matched = counts.withColumn("context", F.lower("label"))
+    by_opponent = rosters.roster_by_opponent(matched)
+    assert tasks(by_opponent) > 8
+    assert {row.opponent: row.members for row in by_opponent.collect()}["o7"] == "m57, m57, m7, m7"
