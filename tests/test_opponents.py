@@ -52,3 +52,15 @@ def test_tasks_that_group_opponents_grow_in_number_not_in_size(spark, monkeypatc
     by_opponent = rosters.roster_by_opponent(matched)
     assert tasks(by_opponent) > 8
     assert {row.opponent: row.members for row in by_opponent.collect()}["o7"] == "m57, m57, m7, m7"
+
+
+def test_creatures_of_opponents_are_grouped_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rosters, "GROUPED_ROWS", 10)
+    counts = spark.range(100).select(F.concat(F.lit("Dune"), F.col("id") % 2).alias("label"), F.concat(F.lit("o"), F.col("id") % 50).alias("opponent"),
+                                     F.concat(F.lit("m"), F.col("id") % 4).alias("member"), F.lit(1).alias("n"))
+    matches = spark.createDataFrame([("dune", 1, "Dune0"), ("dune", 1, "Dune1")], "context string, cohort int, label string")
+    scoped = spark.createDataFrame([(1, i, f"m{i}", "Mind", "Loam", 10 * i) for i in range(4)],
+                                   "cohort int, entity_id long, name string, cat1 string, cat2 string, score int")
+    found = opponents.opponent_creatures(matches, counts, scoped)
+    assert tasks(found) > 8
+    assert {row.opponent: (row.n, row.score) for row in found.collect()}["o3"] == (2, 40)
