@@ -214,6 +214,44 @@ def test_main_text_is_found_by_its_ratios_and_not_by_its_tag():
         assert html.main_text(f"<body><div><ul>{menu}</ul></div>{body}</body>") == expected
 
 
+def _one_bucket(spark, texts):
+    """All texts as members of one bucket, with what their runs can be compared by."""
+    found = [neardup.sketches(neardup.run_hashes(neardup.word_hashes(text))) for text in texts]
+    low = spark.createDataFrame([(i, low, short) for i, (_, low, short) in enumerate(found)], "doc long, low binary, short binary")
+    return low.selectExpr("doc", "7L as bucket", f"{len(texts)}L as size"), low
+
+
+def test_members_of_large_buckets_are_all_compared_once_in_different_classes(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 4)
+    monkeypatch.setattr(neardup, "STRETCH", 16)
+    words = made_up(5, 80).split()
+    texts = [" ".join(words[: 40 + i]) for i in range(40)]
+    buckets, low = _one_bucket(spark, texts)
+    classes = {i: 0 if i % 3 else i for i in range(40)}
+    joined = spark.createDataFrame(list(classes.items()), "id long, component long")
+    found = [{(r.a, r.b) for r in neardup._still_apart(buckets, low, joined, between, 0.8).collect()} for between in (False, True)]
+    rows = {r.doc: r for r in low.collect()}
+    lows = {i: np.frombuffer(row.low, dtype=np.uint8) for i, row in rows.items()}
+    shorts = {i: neardup._numbered(row.short) for i, row in rows.items()}
+    expected = {(i, j) for i in range(40) for j in range(i + 1, 40) if classes[i] != classes[j]
+                and neardup._maybe_similar(lows[i], lows[j][None, :], 0.8)[0] and neardup.may_align(shorts[i], shorts[j], 0.8)}
+    assert found[0] | found[1] == expected and not found[0] & found[1] and len(expected) > 100
+
+
+def test_members_of_a_large_bucket_are_sent_once_to_be_compared(spark, monkeypatch):
+    def counted(*_):
+        def run(batches):
+            for batch in batches:
+                sent = [len(members) for members in batch.column("members").to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array([1000 * a + b for a, b in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True)], pa.int64()), pa.array(sent, pa.int64())], names=["a", "b"])
+        return run
+
+    monkeypatch.setattr(neardup, "_apart", counted)
+    buckets, low = _one_bucket(spark, [made_up(3, 20)] * 640)
+    joined = spark.createDataFrame([(0, 0)], "id long, component long")
+    assert sum(r.b for r in neardup._still_apart(buckets, low, joined, True, 0.8).collect()) == 640
+
+
 def test_scores_count_tokens_exactly_and_prefer_known_language(spark):
     known = " ".join(Counter(made_up(7, 60).split()))
     rows = [(i, " ".join(random.Random(i).choices(known.split(), k=80)), i % 5 != 0) for i in range(200)] + [(900, None, False)]
