@@ -14,6 +14,8 @@ history is.
 
 The clean catalog, roster counts, matrix and membership are stored when the
 stream starts for the first time; every batch and every restart reads them back.
+The teams of games are stored beside them when a game is first asked for, so
+that later batches pick teams only for games that are new.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
 from counterpick import functions as fx
-from counterpick.operators import requests
+from counterpick.operators import cohorts, requests
 from counterpick.plans.recommender import Recommender
 from counterpick.sources import schemas
-from counterpick.sources.tables import RawTables, complete_folders, table_exists
+from counterpick.sources.tables import RawTables, complete_folders, kept, table_exists
 
 
 def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -39,17 +41,19 @@ def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def answer_batch(recommender: Recommender, batch: DataFrame, output_path: str) -> None:
+def answer_batch(recommender: Recommender, batch: DataFrame, output_path: str, teams_path: str) -> None:
     """Answer the requests of one batch that the answers table does not hold yet."""
     spark = batch.sparkSession
     fresh = requests.dedupe(batch).drop("copies")
     day = fx.utc_date(F.col("requested_at"))
     if table_exists(spark, output_path):
-        days = [row["day"] for row in fresh.select(day.alias("day")).distinct().collect()]  # a batch spans few days
+        days = [row["day"] for row in batch.select(day.alias("day")).distinct().collect()]  # a batch spans few days
         done = spark.read.schema(_answer_schema()).parquet(output_path).filter(F.col("day").isin(days)).select("request_id")
         fresh = fresh.join(done, "request_id", "left_anti")
-    p = recommender.for_requests(fresh)
-    p.answers.withColumn("day", day).write.mode("append").partitionBy("day").parquet(output_path)
+    # Teams need the scenarios only. Their few states are written, so that joins know their size and leave requests in place.
+    p = recommender.for_requests(kept(cohorts.scenarios(batch))).with_game_teams(teams_path)
+    answers = requests.answers(fresh, kept(p.scenario_states))
+    answers.withColumn("day", day).write.mode("append").partitionBy("day").parquet(output_path)
 
 
 def _answer_schema() -> StructType:
@@ -72,13 +76,14 @@ def start_serving(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Start the serving stream; `tables_root` holds the clean tables it answers from, or receives them."""
-    if complete_folders(spark, f"{tables_root}/together"):
-        recommender = Recommender.from_store(spark, source_dir, tables_root)
-    else:
-        recommender = Recommender(RawTables(spark, source_dir)).materialized(tables_root)
+    if not complete_folders(spark, f"{tables_root}/together"):
+        Recommender(RawTables(spark, source_dir)).materialized(tables_root)
+    version = complete_folders(spark, f"{tables_root}/together")[-1]
+    recommender = Recommender.from_store(spark, source_dir, tables_root, version)
+    teams_path = f"{tables_root}/game_teams/{version.replace('=', '-')}"
     writer = (
         request_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _id: answer_batch(recommender, batch, output_path))
+        .writeStream.foreachBatch(lambda batch, _id: answer_batch(recommender, batch, output_path, teams_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
