@@ -13,7 +13,8 @@ same day, so a batch reads only the answers of its own days, however long the
 history is.
 
 The clean catalog, roster counts, matrix and membership are stored when the
-stream starts for the first time; every batch and every restart reads them back.
+stream starts for the first time, and so are the catalog of each cohort and its
+offered starters; every batch and every restart reads them back.
 The teams of games are stored beside them when a game is first asked for, so
 that later batches pick teams only for games that are new.
 """
@@ -79,8 +80,9 @@ def start_serving(
     if not complete_folders(spark, f"{tables_root}/together"):
         Recommender(RawTables(spark, source_dir)).materialized(tables_root)
     version = complete_folders(spark, f"{tables_root}/together")[-1]
-    recommender = Recommender.from_store(spark, source_dir, tables_root, version)
-    teams_path = f"{tables_root}/game_teams/{version.replace('=', '-')}"
+    folder = version.replace("=", "-")
+    recommender = Recommender.from_store(spark, source_dir, tables_root, version).with_scope(f"{tables_root}/scope/{folder}")
+    teams_path = f"{tables_root}/game_teams/{folder}"
     writer = (
         request_stream(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(lambda batch, _id: answer_batch(recommender, batch, output_path, teams_path))

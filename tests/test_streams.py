@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from counterpick.operators import selection
+from counterpick.operators import cohorts, selection
 from counterpick.plans import jobs
 from counterpick.sources import schemas
 from counterpick.streaming import serve, volume
@@ -40,6 +40,7 @@ def test_teams_are_picked_once_for_each_game(spark, data_dir, tmp_path, monkeypa
     source = os.path.join(data_dir, "sf0.001")
     log = spark.read.parquet(f"{source}/team_requests.parquet")
     answers, picked, pick = str(tmp_path / "answers"), [], selection.team_arrays
+    scoped, scope = [], cohorts.scoped_catalog
 
     def counted(cands):
         teams = pick(cands)
@@ -47,12 +48,14 @@ def test_teams_are_picked_once_for_each_game(spark, data_dir, tmp_path, monkeypa
         return teams
 
     monkeypatch.setattr(selection, "team_arrays", counted)
+    monkeypatch.setattr(cohorts, "scoped_catalog", lambda *tables: scoped.append(1) or scope(*tables))
     games = [r.game for r in log.filter("game IS NOT NULL").groupBy(F.lower("game").alias("game")).count().orderBy(F.desc("count"), "game").limit(2).collect()]
     few, odd = F.lower("game").isin(games), F.col("request_id") % 2 == 1
     for asked in (few & odd, few, F.lit(True)):  # new games, the same ones after a restart, and then all others
         log.filter(asked).write.mode("append").parquet(str(tmp_path / "landing"))
         serve.start_serving(spark, source, str(tmp_path / "landing"), answers, str(tmp_path / "checkpoint"), str(tmp_path / "tables"),
                             files_per_batch=1000).awaitTermination()
+    assert len(scoped) == 1  # no batch and no restart joins the catalog to the cohorts again
     assert len(picked) == 2 and picked[0] and picked[1] and not picked[0] & picked[1]
     monkeypatch.undo()
     assert sorted(map(str, serve.served(spark, answers).collect())) == sorted(map(str, jobs.serve_requests(spark, source).collect()))
