@@ -49,6 +49,16 @@ def visits(slots: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.flatten(F.collect_list("games")))).cast("bigint").alias("n_games"))
 
 
+def still_open(requests: DataFrame, found: DataFrame) -> DataFrame:
+    """The requests whose visit is open in `found`.
+
+    Visits that follow an open one are open too, so these are all requests since any open visit of their session began.
+    The open visits are written, so that the join knows their size and leaves the requests in place when they are few.
+    """
+    begun = kept(found.filter("is_open").select("session_id", "first")).withColumnRenamed("session_id", "visitor")
+    return requests.join(begun, (F.col("session_id") == F.col("visitor")) & (F.col("asked") >= F.col("first")), "left_semi")
+
+
 def _shown(found: DataFrame) -> DataFrame:
     return found.select("session_id", F.timestamp_micros("first").alias("started_at"), F.timestamp_micros("last").alias("ended_at"),
                         "n_requests", "n_games")
@@ -78,12 +88,9 @@ def follow_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         fresh = fresh.filter(F.col("asked") > until_before)
     requests = kept(_before(spark, root, "open", batch_id, OPEN).unionByName(fresh).distinct())
 
-    slots = visit_slots(requests)
-    found = visits(slots).withColumn("is_open", F.col("last") + IDLE_SECONDS * _MICROS >= F.lit(until))
+    found = visits(visit_slots(requests)).withColumn("is_open", F.col("last") + IDLE_SECONDS * _MICROS >= F.lit(until))
     _shown(found.filter("not is_open")).write.mode("overwrite").parquet(f"{root}/visits/{batch_id}")
-    still = slots.select("session_id", "slot", "visit").join(found.filter("is_open"), ["session_id", "visit"], "left_semi")
-    requests.withColumn("slot", _slot(F.col("asked"))).join(still, ["session_id", "slot"], "left_semi").drop("slot").write.mode(
-        "overwrite").parquet(f"{root}/open/{batch_id}")
+    still_open(requests, found).write.mode("overwrite").parquet(f"{root}/open/{batch_id}")
     spark.createDataFrame([(until,)], CLOCK).coalesce(1).write.mode("overwrite").parquet(f"{root}/clock/{batch_id}")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from counterpick.operators import cohorts, selection
 from counterpick.plans import jobs
 from counterpick.sources import schemas
-from counterpick.streaming import serve, volume
+from counterpick.streaming import serve, sessions, volume
 
 START = datetime(2026, 3, 1, 10, tzinfo=timezone.utc)
 
@@ -59,3 +59,30 @@ def test_teams_are_picked_once_for_each_game(spark, data_dir, tmp_path, monkeypa
     assert len(picked) == 2 and picked[0] and picked[1] and not picked[0] & picked[1]
     monkeypatch.undo()
     assert sorted(map(str, serve.served(spark, answers).collect())) == sorted(map(str, jobs.serve_requests(spark, source).collect()))
+
+
+def test_visits_that_end_late_stay_open_with_all_their_requests(spark, tmp_path):
+    def land(*rows):
+        """Each row: request, session, minutes from START to asking; it arrives at once."""
+        made = [(i, who, START + timedelta(minutes=t), START + timedelta(minutes=t), "Crimson" if i % 2 else None, "Foo", "web")
+                for i, who, t in rows]
+        spark.createDataFrame(made, schemas.TEAM_REQUESTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        sessions.start_following(serve.request_stream(spark, str(tmp_path / "landing")), str(tmp_path / "tables"),
+                                 str(tmp_path / "checkpoint")).awaitTermination()
+        newest = max(os.listdir(tmp_path / "tables" / "open"))
+        return sorted(r.request_id for r in spark.read.parquet(str(tmp_path / "tables" / "open" / newest)).collect())
+
+    # One session has a closed visit, a long one that is still open, and a later one; the other has been idle for hours.
+    assert land((1, 1, 0), (2, 1, 100), (3, 1, 125), (4, 1, 150), (5, 1, 200), (6, 2, 10), (7, 3, 270)) == [2, 3, 4, 5, 7]
+    assert land((4, 1, 150), (4, 1, 150), (8, 1, 271)) == [2, 3, 4, 5, 7, 8]
+    found = {(r.session_id, (r.started_at.timestamp() - START.timestamp()) / 60, r.n_requests, r.n_games)
+             for r in sessions.finish(spark, str(tmp_path / "tables")).collect()}
+    assert found == {(1, 0, 1, 1), (1, 100, 3, 1), (1, 200, 1, 1), (1, 271, 1, 0), (2, 10, 1, 0), (3, 270, 1, 1)}
+
+
+def test_open_requests_take_one_join(spark):
+    requests = spark.createDataFrame([(1, 1, 0, "Crimson"), (None, 2, 0, None)], sessions.OPEN)
+    found = sessions.visits(sessions.visit_slots(requests)).withColumn("is_open", F.lit(True))
+    kept = sessions.still_open(requests, found)
+    assert [r.request_id for r in kept.collect()] == [1]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
